@@ -143,7 +143,7 @@ def office_monthly_crm_cpl(fact: DataFrame, persons: DataFrame, campaigns: DataF
     spend = fact.groupBy(F.trunc("date", "month").alias("month"), "office").agg(F.sum("spend").alias("_spend"))
     camp_office = campaigns.select("platform", "campaign_id",
                                    office_from_name(F.col("campaign_name")).alias("office"))
-    crm = (persons.filter(F.col("campaign_id").isNotNull())
+    crm = (persons.filter(F.col("campaign_id").isNotNull()).select("platform", "campaign_id", "created_at")
            .join(camp_office, ["platform", "campaign_id"])
            .groupBy(utc_month(F.col("created_at")).alias("month"), "office")
            .agg(F.count(F.lit(1)).alias("_crm")))

@@ -63,7 +63,7 @@ def spend_field() -> tuple[str, str]:
            f"THEN try_cast({s} AS decimal(38,18)) END "
            f"WHEN {is_numeric(t)} THEN try_variant_get(_v, '$.spend', 'decimal(38,18)') END")
     ok = f"coalesce(({raw}) >= 0 AND round(({raw}), 4) < {SPEND_LIMIT}, false)"
-    return ok, f"cast(round(({raw}), 4) AS decimal(12,4))"
+    return ok, f"try_cast(round(({raw}), 4) AS decimal(12,4))"
 
 
 def count_field(name: str) -> tuple[str, str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,8 +41,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder")
+        # a single-machine session has no shared file system to name, so a
+        # private temporary folder of this process serves as the checkpoint root
+        root = tempfile.mkdtemp(prefix="leadledger-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

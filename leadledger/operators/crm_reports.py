@@ -16,7 +16,9 @@ from leadledger.functions.ratios import cost_per_lead
 from leadledger.functions.timeutil import hours_between, minutes_between, utc_date, utc_month
 from leadledger.operators.history import office_at
 
-ZERO = F.lit(Decimal("0.00"))
+
+def _zero() -> F.Column:
+    return F.lit(Decimal("0.00"))
 
 
 def fct_leads(dedupe: DataFrame, stg: DataFrame, attribution: DataFrame, offices: DataFrame) -> DataFrame:
@@ -127,7 +129,7 @@ def crm_cost_per_lead(fact: DataFrame, persons: DataFrame) -> DataFrame:
     j = spend.join(crm, ["campaign_id", "date"], "full_outer")
     out = j.select(
         "campaign_id", "date",
-        F.coalesce("_spend", ZERO).cast("decimal(32,2)").alias("spend"),
+        F.coalesce("_spend", _zero()).cast("decimal(32,2)").alias("spend"),
         F.coalesce("_platform_leads", F.lit(0)).cast("bigint").alias("platform_leads"),
         F.coalesce("_crm", F.lit(0)).cast("bigint").alias("crm_leads"))
     return out.withColumn("cpl_crm", cost_per_lead(F.col("spend"), F.col("crm_leads"), "decimal(32,2)"))
@@ -149,7 +151,7 @@ def office_monthly_crm_cpl(fact: DataFrame, persons: DataFrame, campaigns: DataF
            .agg(F.count(F.lit(1)).alias("_crm")))
     j = spend.join(crm, ["month", "office"], "full_outer")
     out = j.select("month", "office",
-                   F.coalesce("_spend", ZERO).cast("decimal(32,2)").alias("spend"),
+                   F.coalesce("_spend", _zero()).cast("decimal(32,2)").alias("spend"),
                    F.coalesce("_crm", F.lit(0)).cast("bigint").alias("crm_leads"))
     return out.withColumn("cpl_crm", cost_per_lead(F.col("spend"), F.col("crm_leads"), "decimal(32,2)"))
 
@@ -164,11 +166,11 @@ def rpt_executive_summary(fact: DataFrame, persons: DataFrame, contracts: DataFr
     j = spend.join(crm, "month", "full_outer").join(signed, "month", "full_outer")
     out = j.select(
         "month",
-        F.coalesce("_spend", ZERO).cast("decimal(32,2)").alias("spend"),
+        F.coalesce("_spend", _zero()).cast("decimal(32,2)").alias("spend"),
         F.coalesce("_pl", F.lit(0)).cast("bigint").alias("platform_leads"),
         F.coalesce("_persons", F.lit(0)).cast("bigint").alias("crm_persons"),
         F.coalesce("_contracts", F.lit(0)).cast("bigint").alias("contracts"),
-        F.coalesce("_value", ZERO).cast("decimal(24,2)").alias("contract_value"))
+        F.coalesce("_value", _zero()).cast("decimal(24,2)").alias("contract_value"))
     return out.withColumn("cpl_crm", cost_per_lead(F.col("spend"), F.col("crm_persons"), "decimal(32,2)"))
 
 
@@ -189,7 +191,7 @@ def campaign_revenue(campaigns: DataFrame, attribution: DataFrame, contracts: Da
         "platform", "campaign_id", F.col("spend").cast("decimal(32,2)").alias("spend"),
         F.coalesce("_leads", F.lit(0)).cast("bigint").alias("leads"),
         F.coalesce("_contracts", F.lit(0)).cast("bigint").alias("contracts"),
-        F.coalesce("_value", ZERO).cast("decimal(24,2)").alias("contract_value"))
+        F.coalesce("_value", _zero()).cast("decimal(24,2)").alias("contract_value"))
 
 
 def fct_contracts(contracts: DataFrame, leads: DataFrame, versions: DataFrame) -> DataFrame:

@@ -51,10 +51,24 @@ def _txn_id(batches: DataFrame) -> str:
 def refresh_ad_spend(spark: SparkSession, lines: DataFrame, table: MonthlyTable, *, raw_root: str,
                      quality_log: str, run_log: str, pull_runs: DataFrame | None = None,
                      as_of: dt.datetime | None = None) -> RefreshResult:
-    """Apply every landed batch not yet applied to ``table``, in landing order."""
+    """Land ``lines`` and apply every landed batch not yet applied to ``table``, in landing order."""
     ensure_checkpoint_dir(spark)
     raw_zone.land_lines(spark, lines, raw_root)
-    landed = raw_zone.read_zone(spark, raw_root)
+    return apply_landed(spark, raw_zone.read_zone(spark, raw_root), table, quality_log=quality_log,
+                        run_log=run_log, pull_runs=pull_runs, as_of=as_of)
+
+
+def apply_landed(spark: SparkSession, landed: DataFrame, table: MonthlyTable, *, quality_log: str | None,
+                 run_log: str | None = None, pull_runs: DataFrame | None = None,
+                 as_of: dt.datetime | None = None, txn: str | None = None) -> RefreshResult:
+    """Gate, merge, check and publish the complete batches in ``landed`` that ``table`` has not applied.
+
+    ``landed`` holds whole batches (every line of each raw_key).  Rejected
+    batches change nothing; they are remembered with the applied ones so a
+    rerun skips them too.  Raises ``GateFailed`` (publishing nothing) when a
+    fact check fails.
+    """
+    ensure_checkpoint_dir(spark)
     validated = validation.validate_insights(landed)
     verdicts = validation.batch_verdicts(validated)
     done = table.applied_batches()
@@ -63,14 +77,18 @@ def refresh_ad_spend(spark: SparkSession, lines: DataFrame, table: MonthlyTable,
     accepted = pending.filter("accepted").select("raw_key", "platform", "landed_at")
     counts = pending.agg(F.count_if("accepted").alias("a"), F.count_if(~F.col("accepted")).alias("r")).first()
     n_accepted, n_rejected = int(counts["a"] or 0), int(counts["r"] or 0)
+    if n_accepted + n_rejected == 0:
+        return RefreshResult(0, 0, False)
 
-    run_id = _txn_id(pending)
+    run_id = txn or _txn_id(pending)
     checked_at = as_of or dt.datetime.now(dt.timezone.utc)
     new_lines = validated.join(accepted.select("raw_key"), "raw_key", "left_semi")
     staged = staging.stage_rows(new_lines)
-    _append_checks(quality.staging_checks(staged), quality_log, run_id, checked_at)
+    if quality_log:
+        _append_checks(quality.staging_checks(staged), quality_log, run_id, checked_at)
 
     published = False
+    batch_rows = pending.select("raw_key", "platform", "landed_at")
     if n_accepted:
         current = table.read()
         merged = incremental.apply_batches(spark, current, staged, accepted).checkpoint()
@@ -79,14 +97,15 @@ def refresh_ad_spend(spark: SparkSession, lines: DataFrame, table: MonthlyTable,
         month_rows = merged.filter(F.trunc("date", "month").isin(months))
         newest = merged.agg(F.max("updated_at")).first()[0]
         checks = quality.fact_checks(merged, as_of or newest or checked_at).checkpoint()
-        _append_checks(checks, quality_log, run_id, checked_at)
+        if quality_log:
+            _append_checks(checks, quality_log, run_id, checked_at)
         failing = [r["test_name"] for r in checks.filter(F.col("status") == "fail").collect()]
         if failing:
             _append_run_log(pull_runs, verdicts, pending, run_log)
             raise GateFailed(f"fact checks failed: {failing}; nothing published")
-        published = table.publish(month_rows, run_id, batches=pending.select("raw_key", "platform", "landed_at"))
-    elif n_rejected:
-        table.publish(table.read().limit(0), run_id, batches=pending.select("raw_key", "platform", "landed_at"))
+        published = table.publish(month_rows, run_id, batches=batch_rows)
+    else:
+        table.publish(table.read().limit(0), run_id, batches=batch_rows)
     _append_run_log(pull_runs, verdicts, pending, run_log)
     return RefreshResult(n_accepted, n_rejected, published)
 
@@ -96,8 +115,9 @@ def _append_checks(checks: DataFrame, path: str, run_id: str, checked_at: dt.dat
      .write.mode("append").parquet(path))
 
 
-def _append_run_log(pull_runs: DataFrame | None, verdicts: DataFrame, pending: DataFrame, path: str) -> None:
-    if pull_runs is None:
+def _append_run_log(pull_runs: DataFrame | None, verdicts: DataFrame, pending: DataFrame,
+                    path: str | None) -> None:
+    if pull_runs is None or path is None:
         return
     runs_of_batches = pull_runs.join(pending.select("raw_key"), "raw_key", "left_semi")
     runs.log_run(runs_of_batches, verdicts).write.mode("append").parquet(path)

@@ -24,8 +24,14 @@ VALIDATED_COLUMNS = [
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per (raw_key, line_no); repeated table rows are identical copies."""
-    return raw.dropDuplicates(LINE_KEY)
+    """One row per (raw_key, line_no).
+
+    Rows repeating a line key are whole-row copies, so a plain ``distinct``
+    is exact here.  It groups on the columns themselves (a hash aggregate with
+    map-side combining, no sort of the payloads), and every consumer sees the
+    same shuffle, which Spark then computes once per query.
+    """
+    return raw.distinct()
 
 
 def type_lines(raw: DataFrame) -> DataFrame:

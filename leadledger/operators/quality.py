@@ -132,10 +132,11 @@ def schema_versions(lines: DataFrame) -> DataFrame:
     per-batch collection, so a large batch contributes a handful of rows.
     The version sequence is a window over batch-level rows (one per pull).
     """
-    obj = F.expr(r"try_parse_json(payload) IS NOT NULL AND payload rlike '^[ \t\r\n]*[{]'")
-    keyed = (lines.dropDuplicates(["raw_key", "line_no"]).filter(obj)
+    # json_object_keys is null for anything but a JSON object; repeated keys still count
+    keyed = (lines.dropDuplicates(["raw_key", "line_no"])
              .select("raw_key", "platform", "landed_at",
-                     F.array_sort(F.array_distinct(F.json_object_keys("payload"))).alias("keys")))
+                     F.array_sort(F.array_distinct(F.json_object_keys("payload"))).alias("keys"))
+             .filter(F.col("keys").isNotNull()))
     sets = keyed.groupBy("raw_key", "platform", "landed_at", "keys").agg(F.count(F.lit(1)).alias("_n"))
     batches = sets.groupBy("raw_key", "platform", "landed_at").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("keys")))).alias("fields"))

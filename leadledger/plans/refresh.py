@@ -69,7 +69,8 @@ def apply_landed(spark: SparkSession, landed: DataFrame, table: MonthlyTable, *,
     fact check fails.
     """
     ensure_checkpoint_dir(spark)
-    validated = validation.validate_insights(landed)
+    # typed once: the gate, the staging checks and the merge all read these rows
+    validated = validation.validate_insights(landed).checkpoint()
     verdicts = validation.batch_verdicts(validated)
     done = table.applied_batches()
     pending = verdicts if done is None else verdicts.join(done.select("raw_key"), "raw_key", "left_anti")
@@ -156,9 +157,7 @@ def _fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def _split_staged(spark: SparkSession, base_dir: str, at: dt.datetime):
-    lines = spend.validated(spark, base_dir)
-    verdicts = validation.batch_verdicts(lines)
-    staged = staging.stage_rows(validation.accepted_lines(lines, verdicts))
+    staged = spend.staged(spark, base_dir)
     before = staged.filter(F.col("loaded_at") < ts_literal(at))
     after = staged.filter(F.col("loaded_at") >= ts_literal(at))
     return before, after

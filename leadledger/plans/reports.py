@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadledger.functions.names import office_from_name
 from leadledger.operators import quality, reports, restatements, runs, staging, validation
 from leadledger.plans import spend
 from leadledger.sources.tables import read_table
@@ -92,7 +93,6 @@ def campaign_name_conflicts_job(spark: SparkSession, base_dir: str) -> DataFrame
 # --- dimensions and reports --------------------------------------------------
 
 def office_from_campaign_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    from leadledger.functions.names import office_from_name
     names = spend.staged(spark, base_dir).select("campaign_name").distinct()
     return names.select("campaign_name", office_from_name(F.col("campaign_name")).alias("office"))
 
@@ -110,7 +110,7 @@ def dim_office_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dim_ad_set_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = spend.validated(spark, base_dir)
+    lines = spend.typed_once(spark, base_dir)
     accepted = validation.accepted_lines(lines, validation.batch_verdicts(lines))
     return reports.dim_ad_set(accepted, _t(spark, base_dir, "ad_set_offices"))
 

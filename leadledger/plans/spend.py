@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadledger.functions.names import PLATFORMS
 from leadledger.operators import facts, staging, validation
+from leadledger.session import ensure_checkpoint_dir
 from leadledger.sources.raw_zone import read_raw_lines
 from leadledger.sources.tables import read_table
 
@@ -24,9 +26,21 @@ def verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return validation.batch_verdicts(validated(spark, base_dir))
 
 
+def typed_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed distinct lines, written once under the checkpoint folder.
+
+    The batch gate and the lines it admits both read these rows; without the
+    materialisation each side would scan, de-duplicate and parse every
+    payload again.  The gate is then a join against one row per batch, which
+    adaptive execution broadcasts or splits when one batch is very large.
+    """
+    ensure_checkpoint_dir(spark)
+    return validated(spark, base_dir).checkpoint()
+
+
 def staged(spark: SparkSession, base_dir: str) -> DataFrame:
     """stage_ads: the staging view over every accepted batch."""
-    lines = validated(spark, base_dir)
+    lines = typed_once(spark, base_dir)
     return staging.stage_rows(validation.accepted_lines(lines, validation.batch_verdicts(lines)))
 
 
@@ -76,6 +90,7 @@ def lookback_filter_job(spark: SparkSession, base_dir: str, as_of: dt.date = dt.
 def union_platforms_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage each platform's batches separately, then conform and stack them."""
     all_staged = staged(spark, base_dir)
-    platforms = ("facebook", "google", "tiktok", "zalo")
-    sets = {p: all_staged.filter(F.col("platform") == p) for p in platforms}
-    return staging.union_platforms(sets)
+    sets = {p: all_staged.filter(F.col("platform") == p) for p in PLATFORMS}
+    # rows of any platform outside the known four pass through unchanged
+    others = all_staged.filter(~F.col("platform").isin(*PLATFORMS) | F.col("platform").isNull())
+    return staging.union_platforms(sets).unionByName(others.select(*staging.STAGED_COLUMNS))

@@ -83,6 +83,7 @@ def test_email(spark, email, norm):
     ("https://x.vn/a?a=1", None, None), (None, None, None),
     ("https://x.vn/a?utm_campaign=&utm_content=%20", None, None),
     ("https://x.vn/a?utm_campaign=1&utm_campaign=2", "1", None),
+    ("https://x.vn/#/form?utm_campaign=5", None, None),
 ])
 def test_utm(spark, url, campaign, content):
     df = spark.createDataFrame([(url,)], "u string")

@@ -56,7 +56,7 @@ def read_raw_zone_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_insights_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validated(spark, base_dir)
+    return validated(spark, base_dir).drop("account_id")
 
 
 def validate_batch_job(spark: SparkSession, base_dir: str) -> DataFrame:

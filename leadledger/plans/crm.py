@@ -29,9 +29,9 @@ def leads_with_office(spark: SparkSession, base_dir: str) -> DataFrame:
                              ["lead_id"])
 
 
-def attribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return crm.attribute_leads(staged_leads(spark, base_dir), _t(spark, base_dir, "form_leads"),
-                               spend.staged(spark, base_dir))
+def attribution(spark: SparkSession, base_dir: str, stage: DataFrame | None = None) -> DataFrame:
+    stage = stage if stage is not None else spend.staged(spark, base_dir)
+    return crm.attribute_leads(staged_leads(spark, base_dir), _t(spark, base_dir, "form_leads"), stage)
 
 
 def deduped(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,10 +39,10 @@ def deduped(spark: SparkSession, base_dir: str) -> DataFrame:
     return crm.dedupe_leads(spark, staged_leads(spark, base_dir))
 
 
-def persons(spark: SparkSession, base_dir: str) -> DataFrame:
+def persons(spark: SparkSession, base_dir: str, stage: DataFrame | None = None) -> DataFrame:
     """fct_leads: one row per deduplicated person."""
     return crm_reports.fct_leads(deduped(spark, base_dir), staged_leads(spark, base_dir),
-                                 attribution(spark, base_dir), leads_with_office(spark, base_dir))
+                                 attribution(spark, base_dir, stage), leads_with_office(spark, base_dir))
 
 
 # --- registered jobs -------------------------------------------------------
@@ -80,7 +80,8 @@ def lead_sync_rate_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def crm_cost_per_lead_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return crm_reports.crm_cost_per_lead(spend.spend_fact(spark, base_dir), persons(spark, base_dir))
+    stage = spend.staged(spark, base_dir)
+    return crm_reports.crm_cost_per_lead(spend.spend_fact(spark, base_dir, stage), persons(spark, base_dir, stage))
 
 
 def dim_counselor_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,18 +124,21 @@ def crm_funnel_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def office_monthly_crm_cpl_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    fact = spend.spend_fact(spark, base_dir)
-    return crm_reports.office_monthly_crm_cpl(fact, persons(spark, base_dir), reports.dim_campaign(fact))
+    stage = spend.staged(spark, base_dir)
+    fact = spend.spend_fact(spark, base_dir, stage)
+    return crm_reports.office_monthly_crm_cpl(fact, persons(spark, base_dir, stage), reports.dim_campaign(fact))
 
 
 def rpt_executive_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return crm_reports.rpt_executive_summary(spend.spend_fact(spark, base_dir), persons(spark, base_dir),
+    stage = spend.staged(spark, base_dir)
+    return crm_reports.rpt_executive_summary(spend.spend_fact(spark, base_dir, stage), persons(spark, base_dir, stage),
                                              _t(spark, base_dir, "contracts"))
 
 
 def campaign_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return crm_reports.campaign_revenue(reports.dim_campaign(spend.spend_fact(spark, base_dir)),
-                                        attribution(spark, base_dir), _t(spark, base_dir, "contracts"))
+    stage = spend.staged(spark, base_dir)
+    return crm_reports.campaign_revenue(reports.dim_campaign(spend.spend_fact(spark, base_dir, stage)),
+                                        attribution(spark, base_dir, stage), _t(spark, base_dir, "contracts"))
 
 
 def check_orphans_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -44,9 +44,13 @@ def staged(spark: SparkSession, base_dir: str) -> DataFrame:
     return staging.stage_rows(validation.accepted_lines(lines, validation.batch_verdicts(lines)))
 
 
-def spend_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    """fct_ad_spend rebuilt from the raw zone (newest accepted pull per ad-day)."""
-    return facts.aggregate_spend(staging.replay_raw(staged(spark, base_dir)))
+def spend_fact(spark: SparkSession, base_dir: str, stage: DataFrame | None = None) -> DataFrame:
+    """fct_ad_spend rebuilt from the raw zone (newest accepted pull per ad-day).
+
+    ``stage`` reuses staged rows a job already holds, so one job types the
+    landed lines once.
+    """
+    return facts.aggregate_spend(staging.replay_raw(stage if stage is not None else staged(spark, base_dir)))
 
 
 # --- registered jobs -------------------------------------------------------

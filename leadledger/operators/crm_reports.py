@@ -15,6 +15,7 @@ from leadledger.functions.names import UNKNOWN_OFFICE, office_from_name
 from leadledger.functions.ratios import cost_per_lead
 from leadledger.functions.timeutil import hours_between, minutes_between, utc_date, utc_month
 from leadledger.operators.history import office_at
+from leadledger.operators.selection import exact_median
 
 
 def _zero() -> F.Column:
@@ -47,16 +48,21 @@ def first_contacts(leads: DataFrame, contacts: DataFrame) -> DataFrame:
 def speed_to_lead(leads_with_office: DataFrame, contacts: DataFrame) -> DataFrame:
     """Per office: leads, contacted leads, mean and median minutes to first contact.
 
-    The median is the exact 50th percentile (middle values averaged).
+    The median is exact (the two middle values averaged for an even count)
+    and found by bucket refinement over integer microseconds, so no task
+    holds all of an office's values even when one office has most leads.
     """
-    fc = first_contacts(leads_with_office, contacts).withColumn(
-        "office", F.coalesce("office", F.lit(UNKNOWN_OFFICE)))
-    fc = fc.withColumn("minutes", minutes_between(F.col("created_at"), F.col("first_contact")))
-    return fc.groupBy("office").agg(
+    fc = (first_contacts(leads_with_office, contacts)
+          .select(F.coalesce("office", F.lit(UNKNOWN_OFFICE)).alias("office"), "first_contact",
+                  (F.unix_micros("first_contact") - F.unix_micros("created_at")).alias("_us"))
+          .checkpoint())
+    stats = fc.groupBy("office").agg(
         F.count(F.lit(1)).alias("leads"),
         F.count("first_contact").alias("contacted"),
-        F.avg("minutes").alias("mean_minutes"),
-        F.median("minutes").alias("median_minutes"))
+        F.avg(F.col("_us").cast("double") / 60_000_000.0).alias("mean_minutes"))
+    med = exact_median(fc.filter(F.col("_us").isNotNull()).select("office", "_us"), "office", "_us")
+    return stats.join(med.select("office", (F.col("median") / 60_000_000.0).alias("median_minutes")),
+                      "office", "left").select("office", "leads", "contacted", "mean_minutes", "median_minutes")
 
 
 def approx_speed_to_lead_quantiles(leads_with_office: DataFrame, contacts: DataFrame,

@@ -153,3 +153,20 @@ def test_fact_checks_fail_on_dirty_rows(spark):
     assert quality.check_recency(fact, exact).collect()[0].status == "pass"
     assert quality.check_recency(fact, exact + dt.timedelta(microseconds=1)).collect()[0].status == "fail"
     assert quality.check_recency(fact.limit(0), exact).collect()[0].status == "fail"
+
+
+def test_exact_median_by_bucket_refinement(spark):
+    import random
+
+    from leadledger.operators.selection import exact_median
+    rnd = random.Random(7)
+    rows = [("a", rnd.randrange(0, 10_000_000_000)) for _ in range(501)]
+    rows += [("b", v) for v in (5, 5, 5, 9)] + [("c", 42)] + [("d", 3), ("d", 3_600_000_000)]
+    rows += [("e", 120_000_000)] * 300 + [("e", 120_000_001)] * 301
+    df = spark.createDataFrame(rows, "g string, v bigint")
+    got = {r.g: r.median for r in exact_median(df, "g", "v").collect()}
+    for g in "abcde":
+        vals = sorted(v for k, v in rows if k == g)
+        n = len(vals)
+        want = (vals[(n + 1) // 2 - 1] + vals[n // 2]) / 2
+        assert got[g] == want

@@ -211,7 +211,7 @@ def fct_contracts(contracts: DataFrame, leads: DataFrame, versions: DataFrame) -
 
 def check_orphans(contacts: DataFrame, contracts: DataFrame, crm_leads: DataFrame, form_leads: DataFrame,
                   changes: DataFrame, staged: DataFrame) -> DataFrame:
-    """Four reference checks: rows and distinct values pointing to nothing."""
+    """Four orphan checks: rows and distinct values pointing to nothing."""
     def orphan(name: str, child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
         keys = parent.select(F.col(parent_col).alias(col)).filter(F.col(col).isNotNull()).distinct()
         per_value = (child.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))

@@ -31,7 +31,7 @@ def staged_of(lines):
 
 
 def sequential(staged_rows, lookback=7):
-    """Brute-force reference: apply batches one by one in landing order."""
+    """Brute force: apply batches one by one in landing order."""
     by_batch = {}
     for r in staged_rows:
         by_batch.setdefault((r.loaded_at, r.raw_key), []).append(r)

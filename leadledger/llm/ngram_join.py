@@ -7,9 +7,12 @@ overlap with that union can reach the threshold.
 1. Two sets that qualify differ in few n-grams.  Their hashes are dealt into
    more parts than that, so at least one part is equal in both; documents that
    share an equal part form a group (``_parts``).
-2. A group is a connected component of these hits.  Groups of any size are cut
-   into blocks, and each pair of blocks is one unit of work.
-3. Within a unit the union of n-grams bounds every member's overlap; members
+2. A group is a connected component of these hits.  Passages that many documents
+   share can tie up a large group of otherwise different ones.  Members of large
+   groups are grouped once more, by their rarest n-grams: two sets that qualify
+   share one of them, while common passages hardly count (``_rarest``).
+3. Groups of any size are cut into blocks, and each pair of blocks is one unit of
+   work.  Within a unit the union of n-grams bounds every member's overlap; members
    that qualify are opened, and one product of their n-gram matrices gives all
    exact overlaps (``_links``).
 """
@@ -30,6 +33,7 @@ from leadledger.session import scratch_path
 
 BLOCK = 200
 FILTER_BITS = 1 << 23
+CELLS = 1 << 22
 _BAND_EDGES = np.unique(np.ceil(1.4 ** np.arange(90)).astype(np.int64))
 
 
@@ -52,9 +56,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .write.parquet(path)
     sets = spark.read.parquet(path)
     buckets = bucket_count(base)
-    hits = (base.select("text").mapInArrow(lambda b: _parts(b, width, percent, buckets), PACKED)
-            .groupBy("bucket").applyInArrow(_shared_parts, "node_a long, node_b long"))
-    groups = connected_components(hits)
+    texts = base.select("text")
+    groups = _group(texts, width, buckets, lambda found: _part_keys(found, percent))
+    groups = _split_large(texts, groups, width, percent, buckets)
     links = _open_groups(base, groups, width, percent, buckets)
     repeated = sets.groupBy("id").agg(F.min("set_key").alias("node_b"), F.max("set_key").alias("last"))
     same_id = sets.join(repeated.filter("node_b < last"), "id").select(F.col("set_key").alias("node_a"), "node_b")
@@ -119,21 +123,28 @@ def _part_keys(found: np.ndarray, percent: int) -> Iterator[np.ndarray]:
             yield mix(mix(np.setdiff1d(np.arange(parts, dtype=np.uint64), part[cut]) + salt))
 
 
-def _parts(batches: Iterator[pa.RecordBatch], width: int, percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Packed (part hash, set) entries; sets that meet within a batch are already linked here.
+def _group(texts: DataFrame, width: int, buckets: int, keys_of, chosen=None) -> DataFrame:
+    """Connected components (node, component) of sets that have a key of ``keys_of`` in common."""
+    return connected_components(
+        texts.mapInArrow(lambda b: _keyed(b, width, buckets, keys_of, chosen), PACKED)
+        .groupBy("bucket").applyInArrow(_same_key, "node_a long, node_b long"))
 
-    A part goes to the shuffle once a batch, with its smallest set.  Every
-    other set there is tied to that one by an entry of their own, so a part
-    that a large share of all documents has stays small.
+
+def _keyed(batches: Iterator[pa.RecordBatch], width: int, buckets: int, keys_of, chosen) -> Iterator[pa.RecordBatch]:
+    """Packed (key, set) entries; sets that meet within a batch are already linked here.
+
+    A key goes to the shuffle once a batch, with its smallest set.  Every other
+    set there is tied to that one by an entry of their own, so a key that a
+    large share of all documents has stays small.
     """
     for batch in batches:
         keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
         seen = set()
         for found in _sets(text_array(batch.column(0)), width):
-            if not len(found) or (owner := _set_key(found)) in seen:
+            if not len(found) or (owner := _set_key(found)) in seen or chosen and not _is_in(chosen.value, owner):
                 continue
             seen.add(owner)
-            for part in _part_keys(found, percent):
+            for part in keys_of(found):
                 keys.append(part)
                 owners.append(np.full(len(part), owner))
         key, owner = np.concatenate(keys), np.concatenate(owners)
@@ -155,8 +166,8 @@ def _leaders(key: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(np.where(first, np.arange(len(key)), 0)) if len(key) else np.empty(0, np.int64)
 
 
-def _shared_parts(table: pa.Table) -> pa.Table:
-    """Edges from every set to the first set with an equal part."""
+def _same_key(table: pa.Table) -> pa.Table:
+    """Edges from every set to the first set with an equal key."""
     key, owner = unpack(table, ["u8"])
     order = np.lexsort((owner, key))
     key, owner = key[order], owner[order]
@@ -165,23 +176,72 @@ def _shared_parts(table: pa.Table) -> pa.Table:
     return pa.table({"node_a": pairs[:, 0], "node_b": pairs[:, 1]})
 
 
-def _open_groups(base: DataFrame, groups: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
-    """Verified links (node_a, node_b) that connect the same sets as all links do."""
-    spark = base.sparkSession
+def _bitmap(nodes: DataFrame):
+    """A broadcast bitmap of fixed size that has the bits of all ``nodes``, and of some others by chance."""
     bit = F.pmod(F.col("node"), F.lit(FILTER_BITS)) + 1
-    maps = groups.groupBy(F.bitmap_bucket_number(bit).alias("page")).agg(
+    pages = nodes.groupBy(F.bitmap_bucket_number(bit).alias("page")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
-    wanted = np.zeros((FILTER_BITS // 32768 + 2, 4096), np.uint8)
-    for row in maps:
-        wanted[row.page] = np.frombuffer(row.bits, np.uint8)
-    shared = spark.sparkContext.broadcast(wanted)
-    members = base.select("text").mapInArrow(lambda b: _members(b, width, shared), "node long, size int, grams binary")
-    blocks = groups.join(groups.groupBy("component").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")), "component").select(
-        "node", "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
+    bits = np.zeros((FILTER_BITS // 32768 + 1, 4096), np.uint8)
+    for row in pages:
+        bits[row.page] = np.frombuffer(row.bits, np.uint8)
+    return nodes.sparkSession.sparkContext.broadcast(bits)
+
+
+def _is_in(bits: np.ndarray, node: np.uint64) -> bool:
+    bit = int(node) % FILTER_BITS
+    return bool(bits[bit // 32768 + 1, bit % 32768 // 8] >> (bit % 8) & 1)
+
+
+def _split_large(texts: DataFrame, groups: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
+    """Group the members of groups larger than a block once more, by their rarest n-grams."""
+    large = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > BLOCK)
+    crowded = groups.join(large, "component", "left_semi").select("node").checkpoint()
+    chosen = _bitmap(crowded)
+    counted = texts.mapInArrow(lambda b: _count_cells(b, width, chosen), "cell int, times long")
+    levels = np.zeros(CELLS, np.uint8)
+    for row in (counted.groupBy("cell").agg(F.sum("times").alias("times")).filter("times > 1")
+                .groupBy(F.floor(2 * F.log2("times")).cast("int").alias("level"), F.shiftright("cell", 12).alias("page"))
+                .agg(F.collect_list((F.col("cell") % 4096).cast("short")).alias("cells")).toLocalIterator()):
+        levels[np.array(row.cells) + (row.page << 12)] = row.level
+    shared = texts.sparkSession.sparkContext.broadcast(levels)
+    again = _group(texts, width, buckets, lambda found: [_rarest(found, shared.value, percent)], chosen)
+    again = again.join(crowded, "node", "left_semi").select("node", F.col("component").alias("closer"))
+    split = groups.join(large, "component", "left").join(again, "node", "left")
+    return split.select("node", F.when(F.col("size").isNull(), F.col("component")).otherwise(
+        F.xxhash64("component", F.coalesce("closer", "node"))).alias("component")).checkpoint()
+
+
+def _count_cells(batches: Iterator[pa.RecordBatch], width: int, chosen) -> Iterator[pa.RecordBatch]:
+    """How many n-grams of chosen sets fall into each of a fixed number of cells."""
+    times = np.zeros(CELLS, np.int64)
+    for batch in batches:
+        for found in _sets(text_array(batch.column(0)), width):
+            if len(found) and _is_in(chosen.value, _set_key(found)):
+                np.add.at(times, _cells(found), 1)
+    cell = np.flatnonzero(times)
+    yield pa.record_batch([pa.array(cell.astype(np.int32)), pa.array(times[cell])], ["cell", "times"])
+
+
+def _cells(found: np.ndarray) -> np.ndarray:
+    return (found % np.uint64(CELLS)).astype(np.int64)
+
+
+def _rarest(found: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """As many n-grams, in one order for all sets, as two sets that qualify can't both have without sharing one."""
+    order = np.lexsort((found, levels[_cells(found)]))
+    return mix(found[order[:len(found) - -(-percent * len(found) // 100) + 1]])
+
+
+def _open_groups(base: DataFrame, groups: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
+    """Verified links (node_a, node_b) that connect the same sets as all links do."""
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    blocks = groups.join(sizes, "component").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")).select(
+        "node", "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")).checkpoint()
+    shared = _bitmap(blocks)
+    members = base.select("text").mapInArrow(lambda b: _members(b, width, shared), "node long, length int, grams binary")
     units = (members.dropDuplicates(["node"]).join(blocks, "node")
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("node", "size", "grams", "component", "block", F.least("block", "other").alias("low"),
+             .select("node", "length", "grams", "component", "block", F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high"))
              .withColumn("task", F.pmod(F.xxhash64("component", "low", "high"), F.lit(buckets))))
     return units.groupBy("task").applyInArrow(lambda t: _links(t, percent), "node_a long, node_b long")
@@ -194,14 +254,13 @@ def _members(batches: Iterator[pa.RecordBatch], width: int, wanted) -> Iterator[
         for found in _sets(text_array(batch.column(0)), width):
             if not len(found):
                 continue
-            node = int(_set_key(found).astype(np.int64))
-            bit = node % FILTER_BITS
-            if node not in seen and wanted.value[bit // 32768 + 1, bit % 32768 // 8] >> (bit % 8) & 1:
-                seen.add(node)
-                rows.append((node, len(found), found.tobytes()))
+            key = _set_key(found)
+            if key not in seen and _is_in(wanted.value, key):
+                seen.add(key)
+                rows.append((int(key.astype(np.int64)), len(found), found.tobytes()))
         node, size, grams = zip(*rows, strict=True) if rows else ((), (), ())
         yield pa.record_batch([pa.array(node, pa.int64()), pa.array(size, pa.int32()), pa.array(grams, pa.binary())],
-                              ["node", "size", "grams"])
+                              ["node", "length", "grams"])
 
 
 def _links(table: pa.Table, percent: int) -> pa.Table:
@@ -209,7 +268,7 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
     unit = np.stack([table.column(c).to_numpy().astype(np.int64) for c in ("component", "low", "high")], 1)
     order = np.lexsort(unit.T)
     unit, node = unit[order], table.column("node").to_numpy()[order]
-    block, size = table.column("block").to_numpy()[order], table.column("size").to_numpy()[order].astype(np.int64)
+    block, size = table.column("block").to_numpy()[order], table.column("length").to_numpy()[order].astype(np.int64)
     grams = table.column("grams").combine_chunks()
     starts = np.concatenate(([0], np.flatnonzero((unit[1:] != unit[:-1]).any(1)) + 1, [len(unit)])).tolist()
     found_a, found_b = [], []

@@ -91,7 +91,22 @@ def byte_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case:
 
 
 def find_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """All words of an array from ``text_array``; ``fold_case`` hashes A-Z as a-z."""
+    """All words of an array from ``text_array``; ``fold_case`` hashes A-Z as a-z.
+
+    Hashing takes some forty bytes of memory for a byte of text, so it goes
+    through long arrays in slices.
+    """
+    bounds = text_bytes(texts)[1]
+    parts = []
+    for low, high in text_slices(texts):
+        part = _find_words(texts.slice(low, high - low), fold_case)
+        parts.append((part.row + low, part.value, part.start + bounds[low], part.end + bounds[low]))
+    if not parts:
+        return _find_words(texts, fold_case)
+    return Words(*parts[0]) if len(parts) == 1 else Words(*map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _find_words(texts: pa.Array, fold_case: bool) -> Words:
     data, bounds = text_bytes(texts)
     inside = ~_BLANK[data]
     first, last = inside.copy(), inside.copy()

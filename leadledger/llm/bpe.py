@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from array import array
 from functools import cached_property
 
 import numpy as np
@@ -65,7 +66,10 @@ class TokenAutomaton:
         for step, pair in enumerate(merges):
             u, v = pair.split(" ") if isinstance(pair, str) else pair
             self._merge(vocabulary[u], vocabulary[v], vocabulary[u + v], step)
-        self.longest = max(map(len, self.arcs))
+        lengths: dict[bytes, set[int]] = {}
+        for label in self.arcs:
+            lengths.setdefault(label[:3], set()).add(len(label))
+        self.lengths = {start: tuple(sorted(found | {1, 2}, reverse=True)) for start, found in lengths.items()}
         for token, number in added.items():
             self.labels[number] = token.encode()
 
@@ -105,36 +109,38 @@ class TokenAutomaton:
             last, forked = self.right[last], self.born[last]
 
     @cached_property
-    def transitions(self) -> dict[tuple[int, int], bool]:
+    def transitions(self) -> dict[int, bool]:
         """Transitions looked up so far."""
         return {}
 
     def encode_word(self, word: bytes) -> list[int]:
         """Tokens on the accepted path of a word; longer arcs are tried first."""
-        path, places, length, dead = [], [0], min(self.longest, len(word)), set()
-        while places[-1] < len(word):
-            at = places[-1]
-            while length:
-                token = self.arcs.get(word[at:at + length])
-                if token is not None and at + length not in dead and (not path or self._follows(path[-1], token)):
-                    break
-                length -= 1
-            if length:
+        arcs, known, lengths, end = self.arcs, self.transitions, self.lengths, len(word)
+        path, dead, at, untried = [], set(), 0, [iter(self.lengths.get(word[:3], (2, 1)))]
+        while at < end:
+            for length in untried[-1]:
+                to = at + length
+                if to > end or to in dead or (token := arcs.get(word[at:to])) is None:
+                    continue
+                if path:
+                    follows = known.get(path[-1] << 20 | token)
+                    if not (self._follows(path[-1], token) if follows is None else follows):
+                        continue
                 path.append(token)
-                places.append(at + length)
-                length = min(self.longest, len(word) - places[-1])
+                at = to
+                untried.append(iter(lengths.get(word[at:at + 3], (2, 1))))
+                break
             else:
-                dead.add(places.pop())
-                length = len(self.labels[path.pop()]) - 1
+                untried.pop()
+                dead.add(at)
+                at -= len(self.labels[path.pop()])
         return path
 
     def _follows(self, last: int, token: int) -> bool:
-        known = self.transitions.get((last, token))
-        if known is None:
-            if len(self.transitions) > 2_000_000:
-                self.transitions.clear()
-            known = self.transitions[last, token] = self._has_arc(last, token)
-        return known
+        if len(self.transitions) > 2_000_000:
+            self.transitions.clear()
+        found = self.transitions[last << 20 | token] = self._has_arc(last, token)
+        return found
 
     @cached_property
     def words(self) -> _Words:
@@ -172,7 +178,7 @@ class _Words(dict):
         self.automaton = automaton
 
     def __missing__(self, word: str) -> bytes:
-        found = self[word] = np.array(self.automaton.encode_word(word.encode()), np.int32).tobytes()
+        found = self[word] = array("i", self.automaton.encode_word(word.encode())).tobytes()
         return found
 
 

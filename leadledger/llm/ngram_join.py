@@ -31,9 +31,9 @@ from leadledger.llm.words import (PACKED, bucket_count, find_words, mix, pack, r
 from leadledger.operators.components import connected_components
 from leadledger.session import scratch_path
 
-BLOCK = 200
+BLOCK = 500
 FILTER_BITS = 1 << 23
-CELLS = 1 << 22
+CELLS, _PAGE = 1 << 22, 1 << 15
 _BAND_EDGES = np.unique(np.ceil(1.4 ** np.arange(90)).astype(np.int64))
 
 
@@ -197,12 +197,11 @@ def _split_large(texts: DataFrame, groups: DataFrame, width: int, percent: int,
     large = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > BLOCK)
     crowded = groups.join(large, "component", "left_semi").select("node").checkpoint()
     chosen = _bitmap(crowded)
-    counted = texts.mapInArrow(lambda b: _count_cells(b, width, chosen), "cell int, times long")
+    counted = (texts.mapInArrow(lambda b: _count_cells(b, width, chosen), PACKED)
+               .groupBy("bucket").applyInArrow(_cell_levels, PACKED))
     levels = np.zeros(CELLS, np.uint8)
-    for row in (counted.groupBy("cell").agg(F.sum("times").alias("times")).filter("times > 1")
-                .groupBy(F.floor(2 * F.log2("times")).cast("int").alias("level"), F.shiftright("cell", 12).alias("page"))
-                .agg(F.collect_list((F.col("cell") % 4096).cast("short")).alias("cells")).toLocalIterator()):
-        levels[np.array(row.cells) + (row.page << 12)] = row.level
+    for row in counted.toLocalIterator():
+        levels[row.bucket * _PAGE:(row.bucket + 1) * _PAGE] = np.frombuffer(row.payload, np.uint8)
     shared = texts.sparkSession.sparkContext.broadcast(levels)
     again = _group(texts, width, buckets, lambda found: [_rarest(found, shared.value, percent)], chosen)
     again = again.join(crowded, "node", "left_semi").select("node", F.col("component").alias("closer"))
@@ -218,8 +217,23 @@ def _count_cells(batches: Iterator[pa.RecordBatch], width: int, chosen) -> Itera
         for found in _sets(text_array(batch.column(0)), width):
             if len(found) and _is_in(chosen.value, _set_key(found)):
                 np.add.at(times, _cells(found), 1)
-    cell = np.flatnonzero(times)
-    yield pa.record_batch([pa.array(cell.astype(np.int32)), pa.array(times[cell])], ["cell", "times"])
+    pages = [(i, times[i * _PAGE:(i + 1) * _PAGE]) for i in range(CELLS // _PAGE)]
+    pages = [(i, page.astype(np.uint32).tobytes()) for i, page in pages if page.any()]
+    yield _pages(pages)
+
+
+def _pages(pages: list[tuple[int, bytes]]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([i for i, _ in pages], pa.int32()), pa.array([0] * len(pages), pa.int32()),
+                            pa.array([page for _, page in pages], pa.binary())], ["bucket", "kind", "payload"])
+
+
+def _cell_levels(table: pa.Table) -> pa.Table:
+    """How full the cells of a page are, in half powers of two."""
+    times = np.zeros(_PAGE, np.int64)
+    for page in table.column("payload"):
+        times += np.frombuffer(page.as_buffer(), np.uint32)
+    levels = (2 * np.log2(np.maximum(times, 1))).astype(np.uint8)
+    return pa.Table.from_batches([_pages([(table.column("bucket")[0].as_py(), levels.tobytes())])])
 
 
 def _cells(found: np.ndarray) -> np.ndarray:

@@ -52,7 +52,7 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Ite
     anchor_width = min(ANCHOR, width)
     for batch in batches:
         ids, texts = batch.column(0).to_numpy(), text_array(batch.column(1))
-        for low, high in text_slices(texts, 4 << 20):
+        for low, high in text_slices(texts, 2 << 20):
             words = find_words(texts.slice(low, high - low))
             if len(words.row) < width:
                 continue

@@ -134,11 +134,11 @@ def row_ranges(row: np.ndarray, rows: int) -> np.ndarray:
 def bucket_count(docs: DataFrame) -> int:
     """Number of shuffle buckets for packed arrays: it follows the input's size.
 
-    A scan gives one partition for each stretch of input, and four buckets a
+    A scan gives one partition for each stretch of input, and eight buckets a
     partition keep what one task gathers at some tens of megabytes.
     """
     wanted = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(wanted, 4 * docs.rdd.getNumPartitions())
+    return max(wanted, 8 * docs.rdd.getNumPartitions())
 
 
 PACKED = "bucket int, kind int, payload binary"

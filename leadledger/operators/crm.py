@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.functions.contacts import clean_name, normalise_email, normalise_phone, query_param
 from leadledger.functions.timeutil import utc_date, utc_month
-
-MAX_LINK_ROUNDS = 40
-
-
-class LinkingDidNotSettle(RuntimeError):
-    """Raised when person linking still changes labels after its round limit."""
-
+from leadledger.operators.components import connected_components
 
 def stg_crm_leads(leads: DataFrame) -> DataFrame:
     """One row per CRM lead with normalised name, phone, email and UTM values."""
@@ -37,39 +31,23 @@ def _identifier_edges(stg: DataFrame) -> DataFrame:
     return phones.unionByName(emails).distinct()
 
 
-def person_labels(spark: SparkSession, stg: DataFrame, max_rounds: int = MAX_LINK_ROUNDS) -> DataFrame:
+def person_labels(stg: DataFrame) -> DataFrame:
     """Connected groups of leads linked by a shared phone or email: (lead_id, label).
 
-    Min-label propagation on the lead-identifier graph: each round takes, per
-    identifier, the smallest label of its leads and gives each lead the
-    smallest label among its identifiers.  Both steps are aggregations with
-    map-side combining, so a phone shared by a large share of leads never
-    lands whole in one task.  Each round's labels are checkpointed to cut the
-    lineage; the loop raises ``LinkingDidNotSettle`` after ``max_rounds``.
+    Every lead is linked to the smallest lead of each of its identifiers; the
+    label is the smallest lead that links reach.
     """
-    edges = _identifier_edges(stg).persist()
-    labels = stg.select("lead_id", F.col("lead_id").alias("label"))
-    for _ in range(max_rounds):
-        ident_min = (edges.join(labels, "lead_id")
-                     .groupBy("ident").agg(F.min("label").alias("ident_label")))
-        offered = (edges.join(ident_min, "ident")
-                   .groupBy("lead_id").agg(F.min("ident_label").alias("offer")))
-        new = (labels.join(offered, "lead_id", "left")
-               .select("lead_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                       (F.coalesce("offer", "label") < F.col("label")).alias("_changed"))
-               .checkpoint())
-        changed = new.filter("_changed").limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            edges.unpersist()
-            return labels
-    edges.unpersist()
-    raise LinkingDidNotSettle(f"person linking did not settle within {max_rounds} rounds")
-
-
-def dedupe_leads(spark: SparkSession, stg: DataFrame, max_rounds: int = MAX_LINK_ROUNDS) -> DataFrame:
+    shared = _identifier_edges(stg)
+    first = shared.groupBy("ident").agg(F.min("lead_id").alias("node_b"))
+    links = shared.join(first, "ident").select(F.col("lead_id").alias("node_a"), "node_b")
+    found = connected_components(links).withColumnRenamed("node", "lead_id")
+    return stg.select("lead_id").join(found, "lead_id", "left").select(
+        "lead_id", F.coalesce("component", "lead_id").alias("label"))
+
+
+def dedupe_leads(stg: DataFrame) -> DataFrame:
     """Per lead: its person's earliest lead (by created_at, then lead_id) and group size."""
-    labels = person_labels(spark, stg, max_rounds)
+    labels = person_labels(stg)
     leads = stg.select("lead_id", "created_at").join(labels, "lead_id")
     persons = leads.groupBy("label").agg(
         F.min_by("lead_id", F.struct("created_at", "lead_id")).alias("person_lead_id"),

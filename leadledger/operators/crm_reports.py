@@ -145,14 +145,14 @@ def office_monthly_crm_cpl(fact: DataFrame, persons: DataFrame, campaigns: DataF
     """Monthly cost per deduplicated CRM lead per office.
 
     Spend is grouped by each fact row's office; persons by the office read
-    from their campaign's current name (dim_campaign), matched on platform
-    and campaign id.  Persons whose campaign has no fact rows drop out.
+    from their campaign's current name (dim_campaign), matched on campaign id
+    alone, since form leads often name another platform.  Persons whose campaign has no fact rows drop out.
     """
     spend = fact.groupBy(F.trunc("date", "month").alias("month"), "office").agg(F.sum("spend").alias("_spend"))
-    camp_office = campaigns.select("platform", "campaign_id",
-                                   office_from_name(F.col("campaign_name")).alias("office"))
-    crm = (persons.filter(F.col("campaign_id").isNotNull()).select("platform", "campaign_id", "created_at")
-           .join(camp_office, ["platform", "campaign_id"])
+    camp_office = campaigns.groupBy("campaign_id").agg(
+        office_from_name(F.min_by("campaign_name", "platform")).alias("office"))
+    crm = (persons.filter(F.col("campaign_id").isNotNull()).select("campaign_id", "created_at")
+           .join(camp_office, "campaign_id")
            .groupBy(utc_month(F.col("created_at")).alias("month"), "office")
            .agg(F.count(F.lit(1)).alias("_crm")))
     j = spend.join(crm, ["month", "office"], "full_outer")
@@ -203,8 +203,7 @@ def campaign_revenue(campaigns: DataFrame, attribution: DataFrame, contracts: Da
 def fct_contracts(contracts: DataFrame, leads: DataFrame, versions: DataFrame) -> DataFrame:
     """Contracts with the lead's counselor and that counselor's office at signing."""
     with_counselor = contracts.join(leads.select("lead_id", "counselor_id"), "lead_id", "left")
-    placed = office_at(with_counselor, versions, "counselor_id", "signed_at", ["contract_id"],
-                       out_col="office_at_signing")
+    placed = office_at(with_counselor, versions, "counselor_id", "signed_at", out_col="office_at_signing")
     return placed.select("contract_id", "lead_id", "contract_value", "signed_at", "counselor_id",
                          "office_at_signing")
 

@@ -25,8 +25,7 @@ def counselor_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 def leads_with_office(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every CRM lead with its counselor's office when the lead was created."""
     leads = _t(spark, base_dir, "crm_leads").select("lead_id", "counselor_id", "created_at")
-    return history.office_at(leads, counselor_versions(spark, base_dir), "counselor_id", "created_at",
-                             ["lead_id"])
+    return history.office_at(leads, counselor_versions(spark, base_dir), "counselor_id", "created_at")
 
 
 def attribution(spark: SparkSession, base_dir: str, stage: DataFrame | None = None) -> DataFrame:
@@ -36,7 +35,7 @@ def attribution(spark: SparkSession, base_dir: str, stage: DataFrame | None = No
 
 def deduped(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return crm.dedupe_leads(spark, staged_leads(spark, base_dir))
+    return crm.dedupe_leads(staged_leads(spark, base_dir))
 
 
 def persons(spark: SparkSession, base_dir: str, stage: DataFrame | None = None) -> DataFrame:

@@ -33,20 +33,18 @@ def test_dedupe_links_transitively(spark):
     ]
     stg = crm.stg_crm_leads(leads_df(spark, rows))
     got = {r.lead_id: (r.person_lead_id, r.group_size, r.is_primary)
-           for r in crm.dedupe_leads(spark, stg).collect()}
+           for r in crm.dedupe_leads(stg).collect()}
     assert got[1] == (2, 3, False) and got[2] == (2, 3, True) and got[3] == (2, 3, False)
     assert got[4] == (4, 1, True) and got[5] == (5, 1, True)
     # equal creation times: the smaller lead id is the earliest
     assert got[6] == (6, 2, True) and got[7] == (6, 2, False)
 
 
-def test_dedupe_raises_when_round_limit_is_hit(spark):
-    rows = [(i, ts(1), "x", None, f"e{i // 2}@x.vn" if i % 2 == 0 else f"e{(i - 1) // 2}@x.vn", None, None, None)
-            for i in range(8)]
-    rows += [(100 + i, ts(1), "y", f"09000000{i:02d}", f"e{i}@x.vn", None, None, None) for i in range(4)]
-    stg = crm.stg_crm_leads(leads_df(spark, rows))
-    with pytest.raises(crm.LinkingDidNotSettle):
-        crm.person_labels(spark, stg, max_rounds=1)
+def test_a_long_chain_of_shared_contacts_is_one_person(spark):
+    # made-up contacts: each lead shares a phone with the one before and an email with the next
+    rows = [(i, ts(1), "x", f"09{(i + 1) // 2:08d}", f"e{i // 2}@x.vn", None, None, None) for i in range(1, 1001)]
+    got = crm.dedupe_leads(crm.stg_crm_leads(leads_df(spark, rows))).groupBy("person_lead_id", "group_size").count()
+    assert [tuple(r) for r in got.collect()] == [(1, 1000, 1000)]
 
 
 def test_attribution_prefers_form_then_utm(spark):
@@ -80,20 +78,37 @@ def test_counselor_history_and_point_in_time(spark):
          (6, 9, dt.datetime(2023, 12, 1, tzinfo=UTC))],
         "lead_id bigint, counselor_id bigint, created_at timestamp")
     got = {r.lead_id: r.office for r in
-           history.office_at(leads, dim, "counselor_id", "created_at", ["lead_id"]).collect()}
+           history.office_at(leads, dim, "counselor_id", "created_at").collect()}
     assert got == {1: "HN", 2: "HCM", 3: "DN", 4: None, 5: None, 6: None}
 
 
-def test_point_in_time_large_table_path_matches(spark, monkeypatch):
-    changes = spark.createDataFrame([(9, "HCM", ts(1)), (9, "HN", ts(10))],
-                                    "counselor_id bigint, office string, effective_at timestamp")
-    dim = history.dim_counselor(changes)
-    leads = spark.createDataFrame([(1, 9, ts(10)), (2, 9, ts(2)), (3, None, ts(2)), (4, 9, ts(1, 0, 0, 0))],
+def test_an_inclusive_end_never_adds_rows(spark):
+    dim = spark.createDataFrame(
+        [(9, "HCM", ts(1), ts(10)), (9, "HN", ts(10), ts(20)), (8, "DN", ts(1), ts(10))],
+        "counselor_id bigint, office string, valid_from timestamp, valid_to timestamp")
+    leads = spark.createDataFrame([(1, 9, ts(10)), (2, 9, ts(20)), (3, 8, ts(10)), (4, 8, ts(11))],
                                   "lead_id bigint, counselor_id bigint, created_at timestamp")
-    monkeypatch.setattr(history, "BROADCAST_VERSION_LIMIT", 0)
-    got = {r.lead_id: r.office for r in
-           history.office_at(leads, dim, "counselor_id", "created_at", ["lead_id"]).collect()}
-    assert got == {1: "HN", 2: "HCM", 3: None, 4: "HCM"}
+
+    def offices(**options):
+        return sorted((r.lead_id, r.office) for r in history.office_at(
+            leads, dim, "counselor_id", "created_at", **options).collect())
+
+    assert offices(inclusive_end=True) == [(1, "HN"), (2, "HN"), (3, "DN"), (4, None)]
+    assert offices() == [(1, "HN"), (2, None), (3, None), (4, None)]
+
+
+def test_crm_cost_per_lead_ignores_the_platform_a_form_names(spark):
+    fact = spark.createDataFrame([(dt.date(2024, 1, 2), "HN", Decimal("30.00"))], "date date, office string, spend decimal(22,2)")
+    campaigns = spark.createDataFrame([("google", "c1", "GG_M_HN_2024Q1"), ("tiktok", "c2", "TT_M_DN_2024Q1")],
+                                      "platform string, campaign_id string, campaign_name string")
+    persons = spark.createDataFrame(
+        [("facebook", "c1", ts(3)), ("google", "c1", ts(4)), ("facebook", "c2", ts(4)), (None, None, ts(4)),
+         ("zalo", "c9", ts(4))], "platform string, campaign_id string, created_at timestamp")
+    got = {r.office: (r.spend, r.crm_leads, r.cpl_crm) for r in crm_reports.office_monthly_crm_cpl(
+        fact, persons, campaigns).collect()}
+    assert got["HN"] == (Decimal("30.00"), 2, Decimal("15.00"))
+    assert got["DN"][:2] == (Decimal("0.00"), 1)
+    assert set(got) == {"HN", "DN"}
 
 
 def test_first_contact_ignores_early_attempts_and_unknown_leads(spark):

@@ -30,8 +30,21 @@ STRING_FIELDS = ("campaign_id", "campaign_name", "adset_id", "adset_name", "ad_i
 
 SPEND_LIMIT = "100000000"
 _NUMERIC = "({t} IN ('BIGINT','INT','SMALLINT','TINYINT','DOUBLE','FLOAT') OR {t} LIKE 'DECIMAL%')"
-_SIGNED_DIGITS = "'^[+-]?[0-9]+$'"
-_PLAIN_DECIMAL = r"'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$'"
+# \z, not $, which would let a final line feed through
+_SIGNED_DIGITS = r"'^[+-]?[0-9]+\\z'"
+_PLAIN_DECIMAL = r"'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\\z'"
+
+
+def parsed_object(payload: str) -> str:
+    """The payload as a variant when it is one JSON object and nothing else, else null.
+
+    The parser ignores what follows a complete value, so the payload is parsed
+    as the first element of a list whose second and last one is its length.
+    """
+    return (f"CASE WHEN {payload} rlike '^[ \\t\\r\\n]*[{{]' "
+            f"THEN transform(array(try_parse_json(concat('[', {payload}, ',', length({payload}), ']'))), "
+            f"v -> CASE WHEN try_variant_get(v, '$[1]', 'int') = length({payload}) AND variant_get(v, '$[2]') IS NULL "
+            "THEN variant_get(v, '$[0]') END)[0] END")
 
 
 def vtype(path: str, var: str = "_v") -> str:
@@ -51,7 +64,7 @@ def string_field(name: str) -> tuple[str, str]:
 
 def date_field() -> tuple[str, str]:
     s = "try_variant_get(_v, '$.date_start', 'string')"
-    ok = (f"coalesce({vtype('$.date_start')} = 'STRING' AND {s} rlike '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' "
+    ok = (f"coalesce({vtype('$.date_start')} = 'STRING' AND {s} rlike '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\\\z' "
           f"AND try_to_date({s}, 'yyyy-MM-dd') IS NOT NULL, false)")
     return ok, f"try_to_date({s}, 'yyyy-MM-dd')"
 

@@ -21,7 +21,7 @@ PLATFORMS = ("facebook", "google", "tiktok", "zalo")
 
 NAME_PATTERN = (
     "^(" + "|".join(PLATFORM_CODES) + ")_([A-Za-z0-9]+)_(" + "|".join(OFFICES)
-    + ")_([0-9]{4})Q([1-4])(?:_(" + "|".join(OBJECTIVES) + "))?$"
+    + ")_([0-9]{4})Q([1-4])(?:_(" + "|".join(OBJECTIVES) + r"))?\z"
 )
 
 

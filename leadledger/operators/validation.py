@@ -41,8 +41,7 @@ def type_lines(raw: DataFrame) -> DataFrame:
     staging names (``adset_*`` becomes ``ad_set_*``, ``date_start`` becomes
     ``date``).  Non-object payloads get ``errors = ['malformed']``.
     """
-    parsed = raw.withColumn("_v", F.expr("try_parse_json(payload)")).withColumn(
-        "_obj", F.expr(r"_v IS NOT NULL AND payload rlike '^[ \t\r\n]*[{]'"))
+    parsed = raw.withColumn("_v", F.expr(fields.parsed_object("payload"))).withColumn("_obj", F.col("_v").isNotNull())
     checks: dict[str, tuple[str, str]] = {name: fields.string_field(name) for name in fields.STRING_FIELDS}
     checks["date_start"] = fields.date_field()
     checks["spend"] = fields.spend_field()

@@ -1,5 +1,6 @@
 """Field rules of landed insight lines, one small line per case."""
 
+import json
 from decimal import Decimal
 
 import pytest
@@ -40,6 +41,9 @@ def test_base_row_is_valid(spark):
     ({"impressions": "-2"}, "impressions"),
     ({"clicks": "-2"}, "clicks"),
     ({"clicks": "3.7"}, "clicks"),
+    ({"clicks": "27\n"}, "clicks"),
+    ({"spend": "1.5\n"}, "spend"),
+    ({"date_start": "2024-01-15\n"}, "date_start"),
     ({"campaign_id": 123}, "campaign_id"),
     ({"adset_id": None}, "adset_id"),
     ({"ad_name": DROP}, "ad_name"),
@@ -64,10 +68,9 @@ def test_string_spend_and_number_forms(spark):
 
 @pytest.mark.parametrize("actions,expected", [
     ([], 0),
-    (acts(("link_click", "27"), ("lead", "4")), 4),
-    (acts(("link_click", "27"), (PIXEL, "6")), 6),
-    (acts(("lead", "9"), (PIXEL, "2")), 2),
-    (acts(("onsite_web_lead", "1")), 1),
+    (acts(("onsite_web_lead", "8"), ("video_view", "300"), ("lead", "6")), 6),
+    (acts(("onsite_web_lead", "8"), (PIXEL, "11"), ("landing_page_view", "12")), 11),
+    (acts(("landing_page_view", "12"), ("onsite_web_lead", "8")), 8),
     (acts((PIXEL, "0"), ("lead", "10")), 0),
     (acts(("lead", "2"), ("lead", "5")), 5),
     ([7, {"action_type": "lead", "value": "2"}], 2),
@@ -128,3 +131,13 @@ def test_one_bad_line_rejects_the_batch(spark):
     assert validation.accepted_lines(v, validation.batch_verdicts(v)).count() == 0
     q = validation.quarantine_invalid_rows(lines).collect()
     assert [(r.line_no, r.errors) for r in q] == [(1, ["spend"])]
+
+
+@pytest.mark.parametrize("after", [" trailing", "{}", "}", ",{}", ",0", "],[0", ",0],[0"])
+def test_text_after_the_object_is_malformed(spark, after):
+    # deliberately broken lines made up for the test
+    assert typed(spark, json.dumps(base_row()) + after).errors == ["malformed"]
+
+
+def test_blanks_around_the_object_are_fine(spark):
+    assert typed(spark, " \n" + json.dumps(base_row()) + "\r\n").errors == []

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,8 +97,7 @@ def apply_landed(spark: SparkSession, landed: DataFrame, table: MonthlyTable, *,
         touched = staged.select(F.trunc("date", "month").alias("m")).distinct()
         months = sorted(r[0] for r in touched.collect())
         month_rows = merged.filter(F.trunc("date", "month").isin(months))
-        newest = merged.agg(F.max("updated_at")).first()[0]
-        checks = quality.fact_checks(merged, as_of or newest or checked_at).checkpoint()
+        checks = quality.fact_checks(merged, checked_at).checkpoint()
         if quality_log:
             _append_checks(checks, quality_log, run_id, checked_at)
         failing = [r["test_name"] for r in checks.filter(F.col("status") == "fail").collect()]
@@ -125,9 +125,12 @@ def _append_run_log(pull_runs: DataFrame | None, verdicts: DataFrame, pending: D
 
 
 def backfill(spark: SparkSession, table: MonthlyTable, rebuilt: DataFrame, start: dt.date, end: dt.date,
-             as_of: dt.datetime) -> bool:
+             as_of: dt.datetime, run_id: str | None = None) -> bool:
     """Replace the fact rows dated in [start, end] by ``rebuilt`` rows of that range.
 
+    A run that was stopped is finished by calling again with its ``run_id``;
+    without one every call is a run of its own.
+
     Only months the range touches are rewritten; rows of those months outside
     the range stay.  The fact checks run on the new months before publishing.
     """
@@ -145,8 +148,7 @@ def backfill(spark: SparkSession, table: MonthlyTable, rebuilt: DataFrame, start
                if r["test_name"] != "recency"]
     if failing:
         raise GateFailed(f"fact checks failed: {failing}; nothing published")
-    txn = hashlib.sha256(f"backfill:{start}:{end}:{month_rows.count()}".encode()).hexdigest()[:32]
-    return table.publish(month_rows, txn)
+    return table.publish(month_rows, run_id or f"backfill-{uuid.uuid4().hex}", months=months)
 
 
 # --- registered jobs -------------------------------------------------------

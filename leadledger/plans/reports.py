@@ -145,7 +145,3 @@ def spend_pacing_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def budget_variance_monthly_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.budget_variance_monthly(spend.spend_fact(spark, base_dir), _t(spark, base_dir, "budgets"))
-
-
-def refresh_sources_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return runs.source_freshness(_t(spark, base_dir, "pull_runs"), spend.verdicts(spark, base_dir), CHECK_AS_OF)

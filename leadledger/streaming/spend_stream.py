@@ -7,12 +7,14 @@ later landing time has been seen; complete batches not yet applied are then
 applied whole and in landing order with the same gate, merge, checks and
 month-level publish as the daily refresh.  ``flush`` applies what is still
 pending when the input is known to be complete (for example after an
-``availableNow`` run).  The micro-batch id is the publish transaction id, so
-a micro-batch replayed after a stop is applied once.  One writer at a time.
+``availableNow`` run).  Lines already held and batches already applied are
+skipped by their keys, so a replayed micro-batch changes nothing and a new
+checkpoint, whose batches count from 0 again, loses nothing.  One writer at a time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,24 +53,26 @@ def _unapplied(spark: SparkSession, table: MonthlyTable) -> DataFrame:
     return lines if done is None else lines.join(done.select("raw_key"), "raw_key", "left_anti")
 
 
-def apply_micro_batch(spark: SparkSession, table: MonthlyTable, lines: DataFrame, epoch_id: int,
+def apply_micro_batch(spark: SparkSession, table: MonthlyTable, lines: DataFrame,
                       quality_log: str | None = None) -> None:
-    """Hold the micro-batch's lines, then apply every batch known to be complete."""
-    txn = f"stream-{epoch_id}"
-    if table.committed(txn):
-        return
+    """Hold the micro-batch's lines, then apply every batch known to be complete.
+
+    The newest landing time seen is the stream's clock for the freshness check.
+    """
     _hold(spark, table, lines)
     seen = _pending(spark, table).agg(F.max("landed_at")).first()[0]
     if seen is None:
         return
     complete = _unapplied(spark, table).filter(F.col("landed_at") < F.lit(seen))
-    apply_landed(spark, complete, table, quality_log=quality_log, txn=txn)
+    apply_landed(spark, complete, table, quality_log=quality_log, as_of=seen.astimezone(dt.timezone.utc))
 
 
 def flush(spark: SparkSession, table: MonthlyTable, quality_log: str | None = None) -> None:
     """Apply every pending batch; call when no more lines of them can arrive."""
-    rest = _unapplied(spark, table)
-    apply_landed(spark, rest, table, quality_log=quality_log)
+    seen = _pending(spark, table).agg(F.max("landed_at")).first()[0]
+    if seen is not None:
+        apply_landed(spark, _unapplied(spark, table), table, quality_log=quality_log,
+                     as_of=seen.astimezone(dt.timezone.utc))
 
 
 def start_spend_stream(spark: SparkSession, lines: DataFrame, table: MonthlyTable, checkpoint: str,
@@ -76,7 +80,7 @@ def start_spend_stream(spark: SparkSession, lines: DataFrame, table: MonthlyTabl
                        processing_time: str | None = None) -> StreamingQuery:
     """Start the streaming refresh of ``table`` from a streaming DataFrame of landed lines."""
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        apply_micro_batch(spark, table, batch, epoch_id, quality_log)
+        apply_micro_batch(spark, table, batch, quality_log)
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

@@ -10,6 +10,7 @@ from helpers import base_row, lines_df
 from leadledger.operators import facts, incremental, staging, validation
 from leadledger.plans import refresh
 from leadledger.sources.fact_store import MonthlyTable
+from leadledger.streaming import spend_stream
 
 UTC = dt.timezone.utc
 
@@ -218,3 +219,30 @@ def test_incremental_window_per_platform(spark):
         "campaign_id string, campaign_name string, ad_set_id string, ad_id string, date date, platform string")
     got = sorted((r.platform, r.date.day) for r in incremental.incremental_window(staged, target).collect())
     assert got == [("facebook", 13), ("google", 1)]
+
+
+def fact_of(spark, rows):
+    return facts.aggregate_spend(staging.replay_raw(staged_of(lines_df(spark, rows))))
+
+
+def test_every_backfill_takes_effect(spark, scratch):
+    table, day = MonthlyTable(spark, os.path.join(scratch, "fact")), dt.date(2024, 1, 5)
+    as_of = dt.datetime(2024, 1, 20, 3, tzinfo=UTC)
+    for spend in ("1.00", "2.00", "3.00"):
+        assert refresh.backfill(spark, table, fact_of(spark, [row(5, spend)]), day, day, as_of)
+        assert [r.spend for r in table.read().collect()] == [Decimal(spend)]
+    nothing = fact_of(spark, [row(9)])
+    assert refresh.backfill(spark, table, nothing, day, day, as_of, run_id="empty")
+    assert table.read().count() == 0
+    assert not refresh.backfill(spark, table, nothing, day, day, as_of, run_id="empty")
+
+
+def test_a_new_stream_checkpoint_loses_no_lines(spark, scratch):
+    table, source = MonthlyTable(spark, os.path.join(scratch, "fact")), os.path.join(scratch, "source")
+    for day in (5, 6):
+        new = batch(spark, f"b{day}", dt.datetime(2024, 1, day, 3, tzinfo=UTC), [row(day - 1)])
+        new.write.mode("append").parquet(source)
+        stream = spark.readStream.schema(new.schema).parquet(source)
+        spend_stream.start_spend_stream(spark, stream, table, os.path.join(scratch, f"checkpoint{day}")).awaitTermination()
+    spend_stream.flush(spark, table)
+    assert sorted(r.date.day for r in table.read().collect()) == [4, 5]

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from leadledger.llm.words import (PACKED, bucket_count, find_words, mix, pack, row_ranges, text_array, text_slices,
                                   unpack, window_hashes)
 from leadledger.operators.components import connected_components
-from leadledger.session import scratch_path
+from leadledger.session import scratch_path, store
 
 BLOCK = 500
 FILTER_BITS = 1 << 23
@@ -195,19 +195,19 @@ def _is_in(bits: np.ndarray, node: np.uint64) -> bool:
 def _split_large(texts: DataFrame, groups: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
     """Group the members of groups larger than a block once more, by their rarest n-grams."""
     large = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > BLOCK)
-    crowded = groups.join(large, "component", "left_semi").select("node").checkpoint()
+    crowded = store(groups.join(large, "component", "left_semi").select("node"), "crowded-sets")
     chosen = _bitmap(crowded)
     counted = (texts.mapInArrow(lambda b: _count_cells(b, width, chosen), PACKED)
                .groupBy("bucket").applyInArrow(_cell_levels, PACKED))
     levels = np.zeros(CELLS, np.uint8)
-    for row in counted.toLocalIterator():
+    for row in counted.collect():
         levels[row.bucket * _PAGE:(row.bucket + 1) * _PAGE] = np.frombuffer(row.payload, np.uint8)
     shared = texts.sparkSession.sparkContext.broadcast(levels)
     again = _group(texts, width, buckets, lambda found: [_rarest(found, shared.value, percent)], chosen)
     again = again.join(crowded, "node", "left_semi").select("node", F.col("component").alias("closer"))
     split = groups.join(large, "component", "left").join(again, "node", "left")
-    return split.select("node", F.when(F.col("size").isNull(), F.col("component")).otherwise(
-        F.xxhash64("component", F.coalesce("closer", "node"))).alias("component")).checkpoint()
+    return store(split.select("node", F.when(F.col("size").isNull(), F.col("component")).otherwise(
+        F.xxhash64("component", F.coalesce("closer", "node"))).alias("component")), "set-groups")
 
 
 def _count_cells(batches: Iterator[pa.RecordBatch], width: int, chosen) -> Iterator[pa.RecordBatch]:
@@ -249,8 +249,9 @@ def _rarest(found: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
 def _open_groups(base: DataFrame, groups: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
     """Verified links (node_a, node_b) that connect the same sets as all links do."""
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    blocks = groups.join(sizes, "component").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")).select(
-        "node", "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")).checkpoint()
+    blocks = groups.join(sizes, "component").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+    blocks = store(blocks.select("node", "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias(
+        "block")), "set-blocks")
     shared = _bitmap(blocks)
     members = base.select("text").mapInArrow(lambda b: _members(b, width, shared), "node long, length int, grams binary")
     units = (members.dropDuplicates(["node"]).join(blocks, "node")

@@ -3,7 +3,8 @@
 Every window of words is compared with all others by hash.  A window travels
 to the shuffle with its anchor, the smallest hash of the shorter windows in it:
 neighbouring windows mostly share one, so their entries lie together and
-compress well.  Repeats that meet within one batch are settled there, and only
+compress well: they also have the anchor's place in common, and differ only in
+their distance to it and in their own 64-bit hash.  Repeats that meet within one batch are settled there, and only
 the first of them goes on, so a passage in a large share of all documents is
 no hot key.
 """
@@ -58,9 +59,8 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Ite
                 continue
             start = np.flatnonzero(words.row[:len(words.row) - width + 1] == words.row[width - 1:])
             window = window_hashes(words.value, width)[start]
-            small = np.lib.stride_tricks.sliding_window_view(
-                window_hashes(words.value, anchor_width), width - anchor_width + 1)
-            anchor = small.min(1)[start]
+            anchor, offset = (a[start] for a in _anchors(window_hashes(words.value, anchor_width),
+                                                         width - anchor_width + 1))
             doc = ids[low:high][words.row[start]]
             place = (start - row_ranges(words.row, high - low)[words.row[start]]).astype(np.uint32)
             order = np.lexsort((place, doc, window))
@@ -71,10 +71,23 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Ite
             same[again] = _place_differs(order, window, doc, place)
             first = np.flatnonzero(~repeated)
             first = first[np.argsort(anchor[first], kind="stable")]
-            yield pack(anchor[first], [doc[first], place[first], window[first].astype(np.uint32)], buckets, _WINDOWS)
+            offset = offset[first]
+            yield pack(anchor[first], [doc[first], place[first] + offset, offset.astype(np.min_scalar_type(width)),
+                                       window[first]], buckets, _WINDOWS)
             yield _pack_ranges(doc[same], place[same], width, buckets)
 
 
+def _anchors(hashes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest of every ``count`` consecutive hashes, and how far behind the first it lies."""
+    n = len(hashes) - count + 1
+    least, offset = hashes[:n].copy(), np.zeros(n, np.uint32)
+    for shift in range(1, count):
+        later = hashes[shift:shift + n]
+        offset[later < least] = shift
+        np.minimum(least, later, out=least)
+    return least, offset
+
+
 def _place_differs(order: np.ndarray, window: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
     """For each entry of sorted equal windows but the first, whether it starts elsewhere than the first."""
     key = window[order]
@@ -102,16 +115,14 @@ def _pack_ranges(doc: np.ndarray, place: np.ndarray, width: int, buckets: int) -
 
 def _repeats(table: pa.Table, width: int) -> pa.Table:
     """Word ranges of all windows that aren't the first of their kind."""
-    anchor, doc, place, window = unpack(table, ["i8", "u4", "u4"], _WINDOWS)
+    anchor, doc, place, offset, window = unpack(table, ["i8", "u4", np.min_scalar_type(width), "u8"], _WINDOWS)
+    place -= offset
     order = np.lexsort((place, doc, window, anchor))
     anchor, doc, place, window = anchor[order], doc[order], place[order], window[order]
-    key = mix(anchor + window)
-    again = np.zeros(len(key), bool)
-    if len(key):
-        again[key != np.roll(key, 1)] = True
-        again[0] = True
-        lead = np.maximum.accumulate(np.where(again, np.arange(len(key)), 0))
-        again = (doc != doc[lead]) | (place != place[lead])
+    first = np.ones(len(window), bool)
+    first[1:] = (window[1:] != window[:-1]) | (anchor[1:] != anchor[:-1])
+    lead = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
+    again = (doc != doc[lead]) | (place != place[lead])
     docs, ranges = _word_ranges(doc[again], place[again], width)
     _, known_docs, known = unpack(table, ["i8", "i8"], _RANGES)
     return pa.table({"_id": np.concatenate([docs, known_docs]), "place": np.concatenate([ranges, known])})

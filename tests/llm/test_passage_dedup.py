@@ -1,9 +1,11 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from brute import words
 from leadledger.llm.passage_dedup import remove_repeats
+from leadledger.llm.words import find_words, window_hashes
 
 SCHEMA = "doc_id long, text string, kept long"
 
@@ -43,3 +45,12 @@ def test_null_and_repeated_ids_and_empty_table(spark):
     got = sorted((r.doc_id or 0, r.n_removed) for r in remove_repeats(docs).collect())
     assert got == [(0, 0), (4, 0), (4, 0), (5, 30)]
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_windows_whose_hashes_agree_in_half_of_their_bits_stay(spark):
+    line = "this notice stands in many of the texts and is followed by one word that differs in each of"
+    texts = [f"{line} w17868", f"{line} w38981"]
+    first, second = (int(window_hashes(find_words(pa.array([t], pa.large_string())).value, 20)[0]) for t in texts)
+    assert first != second and (first ^ second) % (1 << 32) == 0
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], SCHEMA).repartition(2, "doc_id")
+    assert [r.n_removed for r in remove_repeats(docs).collect()] == [0, 0]

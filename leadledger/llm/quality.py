@@ -79,11 +79,16 @@ def _repeated_words(value: np.ndarray, row: np.ndarray, rows: int, width: int =
 
 
 class Share(NamedTuple):
-    """A share of a text that speaks against it, and the least spread its limits allow for."""
+    """A share of a text that speaks against it.
+
+    Its spread is the distance from the median to the ``upper`` quantile, but at
+    least ``least_spread``.
+    """
 
     name: str
     part: str
     whole: str
+    upper: float
     least_spread: float
 
     def value(self) -> Column:
@@ -91,28 +96,38 @@ class Share(NamedTuple):
         return F.coalesce(F.col(f"quality.{self.part}") / F.nullif(f"quality.{self.whole}", F.lit(0)), F.lit(0.0))
 
 
-SHARES = (Share("symbols", "n_symbols", "word_chars", 0.01), Share("repeats", "n_repeat_words", "n_words", 0.05),
-          Share("lines", "n_dup_lines", "n_words", 0.02))
+# Most texts have none of what is counted, so only upper quantiles tell groups apart.  The base rules take out texts
+# made of repeats, so the far tail of repeats and lines is ordinary text; symbols have no base rule, and up to a quarter
+# of a group may be full of them.
+SHARES = (Share("symbols", "n_symbols", "word_chars", 0.75, 0.01),
+          Share("repeats", "n_repeat_words", "n_words", 0.99, 0.05),
+          Share("lines", "n_dup_lines", "n_words", 0.99, 0.02))
+SKETCH_SIZE = 2000
+
+
+def _fails_base() -> Column:
+    return (F.col("quality.n_words") < 50) | (100 * F.col("quality.n_repeat_words") > 50 * F.col("quality.n_words"))
 
 
 def adaptive_limits(measured: DataFrame, width: float = 4.0, least_texts: int = 200) -> DataFrame:
     """Upper limits (symbols, repeats, lines) of each (lang, source) of ``measured``.
 
-    A limit lies ``width`` spreads above the median, a spread being the distance
-    from the lower quartile to the median, so it holds while less than half of a
-    group is bad.  A group of fewer than ``least_texts`` texts takes the merged
-    sketches of its language, and a small language those of all texts.
+    A limit lies ``width`` spreads (see ``Share``) above the median.  Only texts
+    that pass the base rules count, and a group without any has no limits.  A
+    group of fewer than ``least_texts`` such texts takes the merged sketches of
+    its language, and a small language those of all texts.
     """
     sketches = measured.groupBy("lang", "source").agg(*[
-        F.kll_sketch_agg_double(s.value()).alias(s.name) for s in SHARES])
+        F.kll_sketch_agg_double(F.when(~_fails_base(), s.value()), SKETCH_SIZE).alias(s.name) for s in SHARES])
     merged = [F.kll_merge_agg_double(s.name).alias(s.name) for s in SHARES]
 
     def limits(sketch: DataFrame, *keys: str) -> DataFrame:
         def limit(share: Share):
-            middle, low = (F.kll_sketch_get_quantile_double(share.name, F.lit(q)) for q in (0.5, 0.25))
-            return middle + width * F.greatest(middle - low, F.lit(share.least_spread))
-        enough = F.kll_sketch_get_n_double(SHARES[0].name) >= least_texts
-        return sketch.select(*keys, F.struct(*[limit(s).alias(s.name) for s in SHARES]).alias("limits"),
+            middle, high = (F.kll_sketch_get_quantile_double(share.name, F.lit(q)) for q in (0.5, share.upper))
+            return middle + width * F.greatest(high - middle, F.lit(share.least_spread))
+        texts = F.kll_sketch_get_n_double(SHARES[0].name)
+        enough = texts >= least_texts
+        return sketch.filter(texts > 0).select(*keys, F.struct(*[limit(s).alias(s.name) for s in SHARES]).alias("limits"),
                              enough.alias("enough"))
 
     own = limits(sketches, "lang", "source")
@@ -140,8 +155,7 @@ def judge_quality(docs: DataFrame, text_column: str = "text", lang_column: str =
                                     F.col(source_column).alias("source"))).write.parquet(path)
     limits = spark.read.parquet(path).select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "limits")
     limits = limits.withColumnRenamed("limits", "_limits")
-    failed = (F.col("quality.n_words") < 50) | (
-        100 * F.col("quality.n_repeat_words") > 50 * F.col("quality.n_words"))
+    failed = _fails_base()
     within = [s.value() <= F.col(f"_limits.{s.name}") for s in SHARES]
     judged = measured.join(limits, F.col(lang_column).eqNullSafe(F.col("_lang"))
                            & F.col(source_column).eqNullSafe(F.col("_source")), "left")

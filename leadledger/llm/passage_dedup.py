@@ -1,12 +1,14 @@
 """Remove passages that already appeared earlier in a corpus.
 
-Every window of words is compared with all others by hash.  A window travels
-to the shuffle with its anchor, the smallest hash of the shorter windows in it:
+Every window of words is compared with all others by hash.  A window is
+dealt out by its anchor, the smallest hash of the shorter windows in it:
 neighbouring windows mostly share one, so their entries lie together and
-compress well: they also have the anchor's place in common, and differ only in
-their distance to it and in their own 64-bit hash.  Repeats that meet within one batch are settled there, and only
-the first of them goes on, so a passage in a large share of all documents is
-no hot key.
+compress well.  They have the anchor's place in common, and differ only in
+their distance to it and in their own 64-bit hash.  Repeats that meet within
+one batch are settled there, and only the first of them goes on.  Unlike windows
+around one common line aren't repeats but share its anchors; a sample of the
+texts finds such anchors, and their windows are dealt out by their own hash.  So
+neither a common passage nor a common line is a hot key.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from leadledger.llm.words import (PACKED, bucket_count, find_words, mix, pack, r
                                   unpack, window_hashes)
 
 ANCHOR = 8
+SAMPLED = 1 / 64
 _WINDOWS, _RANGES = 0, 1
 
 
@@ -36,9 +39,11 @@ def remove_repeats(docs: DataFrame, width: int = 20, id_column: str = "doc_id",
     both isn't a repeat, and both lose what either would.  Columns n_words,
     n_removed and kept of ``docs`` are replaced.
     """
-    base = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    base = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter(
+        "id is not null")
     buckets = bucket_count(base)
-    ranges = (base.filter("id is not null").mapInArrow(lambda b: _windows(b, width, buckets), PACKED)
+    common = _common_anchors(base, width, buckets)
+    ranges = (base.mapInArrow(lambda b: _windows(b, width, buckets, common), PACKED)
               .groupBy("bucket").applyInArrow(lambda t: _repeats(t, width), "_id long, place long"))
     ranges = ranges.groupBy("_id").agg(F.collect_list("place").alias("_ranges"))
     joined = docs.join(ranges, F.col(id_column) == F.col("_id"), "left").withColumn(
@@ -48,8 +53,29 @@ def remove_repeats(docs: DataFrame, width: int = 20, id_column: str = "doc_id",
     return joined.drop("_id", "_ranges", "_kept")
 
 
-def _windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The first of all equal windows of a batch, and word ranges of the others."""
+def _common_anchors(base: DataFrame, width: int, buckets: int) -> np.ndarray:
+    """Anchors with at least as many windows as an average bucket, judged by a sample of the texts.
+
+    They only decide where windows meet, so the sample has no bearing on results.
+    """
+    counts = base.sample(SAMPLED, seed=1).mapInArrow(lambda b: _count_anchors(b, width), "anchor long, times long")
+    most = counts.groupBy("anchor").agg(F.sum("times").alias("times")).orderBy(
+        F.desc("times")).limit(buckets + 1).collect()
+    total = max((r.times for r in most), default=0)
+    return np.array([r.anchor for r in most if r.anchor is not None and r.times * buckets >= total],
+                    np.int64).view(np.uint64)
+
+
+def _count_anchors(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """How many windows have each anchor; the row without an anchor counts all."""
+    for _, _, start, anchor, _ in _anchored_windows(batches, width):
+        found, times = np.unique(anchor, return_counts=True)
+        yield pa.record_batch([pa.array([None, *found.view(np.int64).tolist()], pa.int64()),
+                               pa.array([len(start), *times.tolist()], pa.int64())], ["anchor", "times"])
+
+
+def _anchored_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]:
+    """For some texts at a time: ids, words, first words of all windows, their anchors and the distances to them."""
     anchor_width = min(ANCHOR, width)
     for batch in batches:
         ids, texts = batch.column(0).to_numpy(), text_array(batch.column(1))
@@ -58,23 +84,31 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Ite
             if len(words.row) < width:
                 continue
             start = np.flatnonzero(words.row[:len(words.row) - width + 1] == words.row[width - 1:])
-            window = window_hashes(words.value, width)[start]
-            anchor, offset = (a[start] for a in _anchors(window_hashes(words.value, anchor_width),
-                                                         width - anchor_width + 1))
-            doc = ids[low:high][words.row[start]]
-            place = (start - row_ranges(words.row, high - low)[words.row[start]]).astype(np.uint32)
-            order = np.lexsort((place, doc, window))
-            again = order[1:][(window[order[1:]] == window[order[:-1]])]
-            repeated = np.zeros(len(start), bool)
-            repeated[again] = True
-            same = repeated.copy()
-            same[again] = _place_differs(order, window, doc, place)
-            first = np.flatnonzero(~repeated)
-            first = first[np.argsort(anchor[first], kind="stable")]
-            offset = offset[first]
-            yield pack(anchor[first], [doc[first], place[first] + offset, offset.astype(np.min_scalar_type(width)),
-                                       window[first]], buckets, _WINDOWS)
-            yield _pack_ranges(doc[same], place[same], width, buckets)
+            anchor, offset = _anchors(window_hashes(words.value, anchor_width), width - anchor_width + 1)
+            yield ids[low:high], words, start, anchor[start], offset[start]
+
+
+def _windows(batches: Iterator[pa.RecordBatch], width: int, buckets: int,
+             common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The first of all equal windows of a batch, and word ranges of the others."""
+    for ids, words, start, anchor, offset in _anchored_windows(batches, width):
+        window = window_hashes(words.value, width)[start]
+        # anchors are minima, so most are small: mixed, they fill all buckets alike
+        key = np.where(np.isin(anchor, common), window, mix(anchor))
+        doc = ids[words.row[start]]
+        place = (start - row_ranges(words.row, len(ids))[words.row[start]]).astype(np.uint32)
+        order = np.lexsort((place, doc, window))
+        again = order[1:][(window[order[1:]] == window[order[:-1]])]
+        repeated = np.zeros(len(start), bool)
+        repeated[again] = True
+        same = repeated.copy()
+        same[again] = _place_differs(order, window, doc, place)
+        first = np.flatnonzero(~repeated)
+        first = first[np.argsort(key[first], kind="stable")]
+        offset = offset[first]
+        yield pack(window[first], [doc[first], place[first] + offset, offset.astype(np.min_scalar_type(width))],
+                   buckets, _WINDOWS, dealt_by=key[first])
+        yield _pack_ranges(doc[same], place[same], width, buckets)
 
 
 def _anchors(hashes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,12 +149,12 @@ def _pack_ranges(doc: np.ndarray, place: np.ndarray, width: int, buckets: int) -
 
 def _repeats(table: pa.Table, width: int) -> pa.Table:
     """Word ranges of all windows that aren't the first of their kind."""
-    anchor, doc, place, offset, window = unpack(table, ["i8", "u4", np.min_scalar_type(width), "u8"], _WINDOWS)
+    window, doc, place, offset = unpack(table, ["i8", "u4", np.min_scalar_type(width)], _WINDOWS)
     place -= offset
-    order = np.lexsort((place, doc, window, anchor))
-    anchor, doc, place, window = anchor[order], doc[order], place[order], window[order]
+    order = np.lexsort((place, doc, window))
+    doc, place, window = doc[order], place[order], window[order]
     first = np.ones(len(window), bool)
-    first[1:] = (window[1:] != window[:-1]) | (anchor[1:] != anchor[:-1])
+    first[1:] = window[1:] != window[:-1]
     lead = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
     again = (doc != doc[lead]) | (place != place[lead])
     docs, ranges = _word_ranges(doc[again], place[again], width)

@@ -149,9 +149,13 @@ def bucket_cuts(buckets: int) -> np.ndarray:
     return np.array([((b << 64) + buckets - 1) // buckets for b in range(1, buckets)], np.uint64)
 
 
-def pack(keys: np.ndarray, columns: list[np.ndarray], buckets: int, kind: int = 0) -> pa.RecordBatch:
-    """Rows (bucket, kind, payload) of entries in order of their 64-bit keys, dealt out by key."""
-    edges = [0, *np.searchsorted(keys, bucket_cuts(buckets)).tolist(), len(keys)]
+def pack(keys: np.ndarray, columns: list[np.ndarray], buckets: int, kind: int = 0,
+         dealt_by: np.ndarray | None = None) -> pa.RecordBatch:
+    """Rows (bucket, kind, payload) of entries in order of their 64-bit keys, dealt out by key.
+
+    With ``dealt_by`` these values order and deal out the entries instead; they aren't packed.
+    """
+    edges = [0, *np.searchsorted(keys if dealt_by is None else dealt_by, bucket_cuts(buckets)).tolist(), len(keys)]
     filled = [b for b in range(buckets) if edges[b + 1] > edges[b]]
     payload = [b"".join(c[edges[b]:edges[b + 1]].tobytes() for c in (keys, *columns)) for b in filled]
     return pa.record_batch([pa.array(filled, pa.int32()), pa.array([kind] * len(filled), pa.int32()),

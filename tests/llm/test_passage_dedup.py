@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from brute import words
+from leadledger.llm import passage_dedup
 from leadledger.llm.passage_dedup import remove_repeats
 from leadledger.llm.words import find_words, window_hashes
 
@@ -54,3 +56,16 @@ def test_windows_whose_hashes_agree_in_half_of_their_bits_stay(spark):
     assert first != second and (first ^ second) % (1 << 32) == 0
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], SCHEMA).repartition(2, "doc_id")
     assert [r.n_removed for r in remove_repeats(docs).collect()] == [0, 0]
+
+
+def test_windows_around_a_common_line_are_dealt_to_all_buckets(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(passage_dedup, "pack",
+                        lambda keys, columns, buckets, kind, dealt_by=None: dealt.append(dealt_by))
+    rng, line = random.Random(8), " ".join(f"common{i}" for i in range(18))
+    texts = [f"{rng.random()} {rng.random()} {line} {rng.random()} {rng.random()}" for _ in range(3000)]
+    base = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    common = passage_dedup._common_anchors(base, 20, 16)
+    list(passage_dedup._windows(base.toArrow().to_batches(), 20, 16, common))
+    buckets = np.bincount(np.concatenate([keys for keys in dealt if keys is not None]) >> np.uint64(60), minlength=16)
+    assert buckets.max() < 2 * buckets.mean()

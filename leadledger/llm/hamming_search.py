@@ -21,8 +21,10 @@ _FOUND = "query_id long, neighbor_id long, distance int"
 
 
 def sign_code(vector: Column) -> Column:
-    """64-bit code of a vector's first 64 signs: a bit is 1 where a number is above 0."""
-    bits = F.transform(F.slice(vector, 1, 64), lambda x, i: F.when(x > 0, F.expr("1L")).otherwise(F.expr("0L")))
+    """64-bit code of a vector's signs: a bit is 1 where a number is above 0.  Over 64 numbers are an error."""
+    too_long = F.raise_error(F.lit("a code holds the signs of 64 numbers at most"))
+    fitting = F.when(F.size(vector) > 64, too_long).otherwise(F.slice(vector, 1, 64))
+    bits = F.transform(fitting, lambda x, i: F.when(x > 0, F.expr("1L")).otherwise(F.expr("0L")))
     return F.aggregate(bits, F.lit(0).cast("long"), lambda code, bit: F.shiftleft(code, 1).bitwiseOR(bit))
 
 

@@ -45,3 +45,9 @@ def test_few_codes_and_empty_table(spark):
 def test_sign_code(spark):
     got = spark.sql("select array(1f, -1f, 0f, 2f) v").select(sign_code("v").alias("c")).first().c
     assert got == 0b1001
+
+
+def test_vectors_too_long_for_a_code_are_an_error(spark):
+    table = spark.createDataFrame([([1.0] * 65,)], "vector array<double>")
+    with pytest.raises(Exception, match="64 numbers at most"):
+        table.select(sign_code(table.vector)).collect()

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadledger.llm import (bpe, chat_format, hamming_search, language_model, ngram_join, passage_dedup, quality,
-                            secret_scan, source_mix, token_files)
+from leadledger.llm import (bpe, chat_format, collocations, hamming_search, hard_negatives, language_model, ngram_join,
+                            passage_dedup, quality, secret_scan, source_mix, token_counts, token_files)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -107,3 +107,22 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document without passages of 20 words or more that appear earlier."""
     return passage_dedup.remove_repeats(_table(spark, base_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_counts_of_documents(spark: SparkSession, base_dir: str, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more tokens than a model's context of ``limit``."""
+    model = token_counts.read_model(spark, _vocabulary("piece_bpe_32k.model"))
+    counted = _table(spark, base_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.count_tokens(F.col("text"), model).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def negatives_of_embeddings(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth of the labelled embeddings (vec_id, embedding, label)."""
+    return hard_negatives.mine_negatives(embeddings, F.col("id") % 100 == 0)
+
+
+def collocations_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language of the documents."""
+    return collocations.mine_collocations(_table(spark, base_dir, "documents").select("text", "lang"))

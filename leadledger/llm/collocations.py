@@ -30,7 +30,7 @@ from leadledger.session import scratch_path, store
 #: Words of the longest phrase, shards of the corpus, and the language of documents without one.
 LONGEST, SHARDS, NO_LANGUAGE = 4, 3, "und"
 #: Bytes of text in one encoded row, and entries that a task gathers before it sends them.
-SLICE, GATHERED = 1 << 23, 1 << 22
+SLICE, GATHERED = 1 << 21, 1 << 20
 _NEVER = 255
 _SLOTS, _SPELLED = 1 << 16, 1 << 17  # kinds of packed rows besides (length, first scan)
 _NEXT_WORD = np.uint64(0x9E3779B97F4A7C15)
@@ -139,6 +139,13 @@ def _counted(batches: Iterator[pa.RecordBatch], scan: int, packed: bytes, bucket
     """Packed counts of the phrases that count in this scan, summed over some rows."""
     gathered: dict[int, list] = defaultdict(list)
     size = 0
+
+    def packs() -> Iterator[pa.RecordBatch]:
+        while gathered:
+            kind, parts = gathered.popitem()
+            keys, counts = _summed(parts)
+            yield pack(keys, [counts], buckets, kind)
+
     for lang, words, own in _rows(batches):
         for length, _, keys, begun in _started(lang, words, own, _tables(packed)):
             for first in range(max(0, scan - SHARDS + 1), scan + 1 if length > 1 else 1):
@@ -147,15 +154,9 @@ def _counted(batches: Iterator[pa.RecordBatch], scan: int, packed: bytes, bucket
                     gathered[length << 8 | first].append((found, counts))
                     size += len(found)
         if size > GATHERED:
-            yield from (pack(*_one_column(parts), buckets, kind) for kind, parts in gathered.items())
-            gathered.clear()
+            yield from packs()
             size = 0
-    yield from (pack(*_one_column(parts), buckets, kind) for kind, parts in gathered.items())
-
-
-def _one_column(parts: list) -> tuple[np.ndarray, list[np.ndarray]]:
-    keys, counts = _summed(parts)
-    return keys, [counts]
+    yield from packs()
 
 
 def _merged(table: pa.Table, scan: int, packed: bytes, least: int) -> pa.Table:

@@ -38,11 +38,11 @@ _BREAKS = np.zeros(256, bool)
 _BREAKS[list(b".,;:!?\n\v\f\r")] = True
 _BLANKS = _BREAKS.copy()
 _BLANKS[list(b" \t")] = True
-_ENCODED = "shard int, lang string, lang_key long, total long, words binary, keys array<long>, spelling array<string>"
+_ENCODED = "shard int, lang string, lang_key long, total long, words binary, keys binary, spelling string"
 
 
-def _encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Words as numbers of ``keys`` from 1 on, with a 0 before every piece; their hashes and spellings."""
+def _encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, str]:
+    """Words as numbers of ``keys`` from 1 on, with a 0 before every piece; their hashes and spellings, one a line."""
     data, bounds = text_bytes(texts)
     inside = ~_BLANKS[data]
     first, last = inside.copy(), inside.copy()
@@ -58,8 +58,8 @@ def _encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     words = np.zeros(len(start) + int(opens.sum()), np.uint32)
     words[np.arange(len(start)) + np.cumsum(opens)] = number + 1
     raw = data.tobytes()
-    spelling = [raw[a:b].lower().decode() for a, b in zip(start[example].tolist(), end[example].tolist(), strict=True)]
-    return words, keys, spelling
+    spelling = [raw[a:b] for a, b in zip(start[example].tolist(), end[example].tolist(), strict=True)]
+    return words, keys, b"\n".join(spelling).lower().decode()
 
 
 def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,8 +75,7 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 shard = int(mix(keys.sum(keepdims=True) + np.uint64(total))[0] % np.uint64(SHARDS))
                 yield pa.record_batch([pa.array([shard], pa.int32()), pa.array([lang]),
                                        pa.array(_language_key(lang).view(np.int64)), pa.array([total]),
-                                       pa.array([words.tobytes()]), pa.array([keys.view(np.int64)]),
-                                       pa.array([spelling], pa.list_(pa.string()))],
+                                       pa.array([words.tobytes()]), pa.array([keys.tobytes()]), pa.array([spelling])],
                                       ["shard", "lang", "lang_key", "total", "words", "keys", "spelling"])
 
 
@@ -132,7 +131,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nd
     for batch in batches:
         languages = batch["lang_key"].to_numpy().view(np.uint64)
         for i, (words, keys) in enumerate(zip(batch["words"], batch["keys"], strict=True)):
-            yield languages[i:i + 1], np.frombuffer(words.as_buffer(), np.uint32), keys.values.to_numpy().view(np.uint64)
+            yield languages[i:i + 1], np.frombuffer(words.as_buffer(), np.uint32), np.frombuffer(keys.as_buffer(), np.uint64)
 
 
 def _counted(batches: Iterator[pa.RecordBatch], scan: int, packed: bytes, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -225,8 +224,23 @@ def _one_scan(rows: DataFrame, open_counts: DataFrame | None, scan: int, packed:
     return store(found.groupBy("bucket").applyInArrow(lambda table: _merged(table, scan, packed, least), PACKED), "phrase-counts")
 
 
-def frequent_phrases(encoded: DataFrame, buckets: int, least: int) -> DataFrame:
-    """(lang_key, words, f): every phrase of up to four words that occurs ``least`` times or more in its language."""
+def _spellings(batches: Iterator[pa.RecordBatch], packed: bytes) -> Iterator[pa.RecordBatch]:
+    """(key, spelling) of all words that may be frequent, again for each encoded row."""
+    frequent = _tables(packed)[0] != _NEVER
+    for batch in batches:
+        for language, keys, spelling in zip(batch["lang_key"].to_numpy(), batch["keys"], batch["spelling"], strict=True):
+            keys = np.frombuffer(keys.as_buffer(), np.uint64)
+            here = np.flatnonzero(frequent[_slot(mix(keys ^ np.int64(language).view(np.uint64)), len(frequent))])
+            if len(here):
+                yield pa.record_batch([keys[here].view(np.int64), pa.array(spelling.as_py().split("\n")).take(pa.array(here))],
+                                      ["key", "spelling"])
+
+
+def frequent_phrases(encoded: DataFrame, buckets: int, least: int) -> tuple[DataFrame, DataFrame]:
+    """Phrases (lang_key, words, f) and words (key, spelling), the latter repeated and with some rare ones.
+
+    A phrase is up to four word keys that occur ``least`` times or more in a row in their language.
+    """
     since = np.full((LONGEST - 1, 1 << min(25, max(22, 16 + buckets.bit_length()))), _NEVER, np.uint8)
     rows = encoded.select("shard", "lang_key", "words", "keys")
     scan, last, states = 0, SHARDS - 1, []
@@ -246,7 +260,9 @@ def frequent_phrases(encoded: DataFrame, buckets: int, least: int) -> DataFrame:
     for scan, state in enumerate(states):
         done = done.unionByName(state.filter(counts & (first_scan == scan - SHARDS + 1)))
     schema = "lang_key long, words array<long>, f long"
-    return store(done.groupBy("bucket").applyInArrow(_joined, schema), "frequent-phrases")
+    words = encoded.select("lang_key", "keys", "spelling").mapInArrow(
+        lambda batches: _spellings(batches, packed), "key long, spelling string")
+    return store(done.groupBy("bucket").applyInArrow(_joined, schema), "frequent-phrases"), words
 
 
 def mine_collocations(docs: DataFrame, least: int = 30, top: int = 2000, absorbed_percent: int = 80,
@@ -266,14 +282,14 @@ def mine_collocations(docs: DataFrame, least: int = 30, top: int = 2000, absorbe
     texts = docs.select(F.col(text_column).alias("text"), F.coalesce(lang_column, F.lit(NO_LANGUAGE)).alias("lang"))
     texts.mapInArrow(_encoded, _ENCODED).write.partitionBy("shard").parquet(path)
     encoded = spark.read.schema(_ENCODED).parquet(path)
-    phrases = frequent_phrases(encoded, max(8, 2 * texts.rdd.getNumPartitions()), least)
+    phrases, words = frequent_phrases(encoded, max(8, 2 * texts.rdd.getNumPartitions()), least)
     scored = _scored(phrases, absorbed_percent)
     by_score = Window.partitionBy("lang_key").orderBy(F.desc("score"), F.desc("a"))
     # ties at the end of the list stay until the spelling decides
     first = store(scored.withColumn("place", F.rank().over(by_score)).filter(F.col("place") <= top), "collocations")
     totals = encoded.groupBy("lang", "lang_key").agg(F.sum("total").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (_with_spelling(first, encoded).join(totals, "lang_key")
+    return (_with_spelling(first, words).join(totals, "lang_key")
             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
 
@@ -297,12 +313,10 @@ def _scored(phrases: DataFrame, absorbed_percent: int) -> DataFrame:
     return kept.select("lang_key", "words", "a", "cut.l", "cut.r", "cut.score")
 
 
-def _with_spelling(found: DataFrame, encoded: DataFrame) -> DataFrame:
+def _with_spelling(found: DataFrame, words: DataFrame) -> DataFrame:
     """``found`` with the phrase that its word hashes stand for."""
     places = found.select("lang_key", "words", F.posexplode("words").alias("place", "key"))
-    spelled = encoded.select(F.explode(F.arrays_zip("keys", "spelling")).alias("word")).select(
-        F.col("word.keys").alias("key"), F.col("word.spelling").alias("spelling"))
-    spelled = spelled.join(places.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
+    spelled = words.join(places.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
         F.min("spelling").alias("spelling"))
     texts = places.join(spelled, "key").groupBy("lang_key", "words").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "spelling"))), lambda w: w["spelling"]), " ").alias("phrase"))

@@ -94,6 +94,11 @@ def _language_key(lang: str) -> np.ndarray:
     return byte_hashes(data, np.array([0]), np.array([len(data)]))
 
 
+def _longer(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Keys of phrases with one more word, from the keys of both."""
+    return mix(phrases * _NEXT_WORD + words)
+
+
 def _started(language: np.ndarray, words: np.ndarray, own: np.ndarray, since: np.ndarray) -> Iterator[tuple]:
     """(length, places, keys, first scans) of all phrases in a row that have ever started to count.
 
@@ -108,7 +113,7 @@ def _started(language: np.ndarray, words: np.ndarray, own: np.ndarray, since: np
     for length in range(2, LONGEST + 1):
         begun = np.maximum(frequent[:-1], frequent[1:])
         at = np.flatnonzero(begun != _NEVER)
-        found = mix(keys[at] * _NEXT_WORD + own[words[at + length - 1]])
+        found = _longer(keys[at], own[words[at + length - 1]])
         yield length, at, found, begun[at]
         if length < LONGEST:
             frequent = np.full(len(words), _NEVER, np.uint8)
@@ -179,8 +184,22 @@ def _merged(table: pa.Table, scan: int, packed: bytes, least: int) -> pa.Table:
 
 
 def _spelled(batches: Iterator[pa.RecordBatch], packed: bytes, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The language and the words of every phrase that may be frequent, once for each task."""
+    """The language and the words of every phrase that may be frequent, once for each task.
+
+    They are dealt out by the phrase's key, which follows from them.
+    """
     since, known = _tables(packed), {n: np.empty(0, np.uint64) for n in range(1, LONGEST + 1)}
+    gathered: dict[int, list] = defaultdict(list)
+    size = 0
+
+    def packs() -> Iterator[pa.RecordBatch]:
+        while gathered:
+            length, parts = gathered.popitem()
+            keys, *columns = (np.concatenate(p) for p in zip(*parts, strict=True))
+            order = np.argsort(keys)
+            columns = [c[order] for c in columns]
+            yield pack(columns[0], columns[1:], buckets, _SPELLED | length, dealt_by=keys[order])
+
     for lang, words, own in _rows(batches):
         own_words = np.append(np.uint64(0), own)[words]
         for length, at, keys, _ in _started(lang, words, own, since):
@@ -191,8 +210,12 @@ def _spelled(batches: Iterator[pa.RecordBatch], packed: bytes, buckets: int) ->
             new = ~np.isin(keys, known[length], assume_unique=True)
             keys, at = keys[new], at[example[new]]
             known[length] = np.concatenate([known[length], keys])
-            parts = [own_words[at + i] if i < length else np.zeros(len(at), np.uint64) for i in range(LONGEST)]
-            yield pack(keys, [np.repeat(lang, len(at)), *parts], buckets, _SPELLED | length)
+            gathered[length].append((keys, np.repeat(lang, len(at)), *(own_words[at + i] for i in range(length))))
+            size += length * len(at)
+        if size > GATHERED:
+            yield from packs()
+            size = 0
+    yield from packs()
 
 
 def _joined(table: pa.Table) -> pa.Table:
@@ -204,11 +227,14 @@ def _joined(table: pa.Table) -> pa.Table:
     out = []
     for length, parts in counts.items():
         keys, count = _summed(parts)
-        found, lang, *words = unpack(table, ["u8"] * (LONGEST + 1), _SPELLED | length)
+        lang, *words = unpack(table, ["u8"] * length, _SPELLED | length)
+        found = mix(words[0] ^ lang)
+        for word in words[1:]:
+            found = _longer(found, mix(word ^ lang))
         found, example = np.unique(found, return_index=True)
         here = np.isin(found, keys, assume_unique=True)
         example, at = example[here], np.searchsorted(keys, found[here])
-        flat = np.stack([w[example] for w in words[:length]], axis=1).ravel().view(np.int64)
+        flat = np.stack([w[example] for w in words], axis=1).ravel().view(np.int64)
         lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, length, dtype=np.int32), flat)
         out.append(pa.table([lang[example].view(np.int64), lists, count[at]], ["lang_key", "words", "f"]))
     return pa.concat_tables(out) if out else pa.table(

@@ -17,7 +17,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,8 @@ _BREAKS = np.zeros(256, bool)
 _BREAKS[list(b".,;:!?\n\v\f\r")] = True
 _BLANKS = _BREAKS.copy()
 _BLANKS[list(b" \t")] = True
+_JOINED = {"bucket": pa.int32(), "kind": pa.int32(), "payload": pa.binary(), "lang_key": pa.int64(),
+           "words": pa.list_(pa.int64()), "f": pa.int64()}
 _ENCODED = "shard int, lang string, lang_key long, total long, words binary, keys binary, spelling string"
 
 
@@ -183,12 +185,13 @@ def _merged(table: pa.Table, scan: int, packed: bytes, least: int) -> pa.Table:
                      pa.array([p for _, p in out], pa.binary())], ["bucket", "kind", "payload"])
 
 
-def _spelled(batches: Iterator[pa.RecordBatch], packed: bytes, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The language and the words of every phrase that may be frequent, once for each task.
+def _spelled(batches: Iterator[pa.RecordBatch], packed: bytes, packed_wanted: bytes, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The language and the words of every phrase in a wanted slot, once for each task.
 
     They are dealt out by the phrase's key, which follows from them.
     """
     since, known = _tables(packed), {n: np.empty(0, np.uint64) for n in range(1, LONGEST + 1)}
+    wanted = np.unpackbits(np.frombuffer(zlib.decompress(packed_wanted), np.uint8)).reshape(LONGEST, -1)
     gathered: dict[int, list] = defaultdict(list)
     size = 0
 
@@ -203,9 +206,8 @@ def _spelled(batches: Iterator[pa.RecordBatch], packed: bytes, buckets: int) ->
     for lang, words, own in _rows(batches):
         own_words = np.append(np.uint64(0), own)[words]
         for length, at, keys, _ in _started(lang, words, own, since):
-            if length < LONGEST:
-                may = since[length - 1][_slot(keys, since.shape[1])] != _NEVER
-                at, keys = at[may], keys[may]
+            may = wanted[length - 1][_slot(keys, wanted.shape[1])] > 0
+            at, keys = at[may], keys[may]
             keys, example = np.unique(keys, return_index=True)
             new = ~np.isin(keys, known[length], assume_unique=True)
             keys, at = keys[new], at[example[new]]
@@ -218,27 +220,29 @@ def _spelled(batches: Iterator[pa.RecordBatch], packed: bytes, buckets: int) ->
     yield from packs()
 
 
-def _joined(table: pa.Table) -> pa.Table:
-    """Frequent phrases of a bucket with their words and counts."""
-    counts: dict[int, list] = defaultdict(list)
+def _joined(table: pa.Table, slots: int) -> pa.Table:
+    """Frequent phrases of a bucket with their words, and packed counts and slots of those without any yet."""
+    bucket, out, counts = table["bucket"][0].as_py(), [], defaultdict(list)
     for kind in set(table["kind"].to_pylist()):
         if kind < _SLOTS:
             counts[kind >> 8].append(tuple(unpack(table, ["i8"], kind)))
-    out = []
-    for length, parts in counts.items():
+    for length, parts in sorted(counts.items()):
         keys, count = _summed(parts)
         lang, *words = unpack(table, ["u8"] * length, _SPELLED | length)
         found = mix(words[0] ^ lang)
         for word in words[1:]:
             found = _longer(found, mix(word ^ lang))
         found, example = np.unique(found, return_index=True)
-        here = np.isin(found, keys, assume_unique=True)
-        example, at = example[here], np.searchsorted(keys, found[here])
-        flat = np.stack([w[example] for w in words], axis=1).ravel().view(np.int64)
-        lists = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, length, dtype=np.int32), flat)
-        out.append(pa.table([lang[example].view(np.int64), lists, count[at]], ["lang_key", "words", "f"]))
-    return pa.concat_tables(out) if out else pa.table(
-        [pa.array([], pa.int64()), pa.array([], pa.list_(pa.int64())), pa.array([], pa.int64())], ["lang_key", "words", "f"])
+        here, open_ = np.isin(found, keys, assume_unique=True), ~np.isin(keys, found, assume_unique=True)
+        at = np.searchsorted(keys, found[here])
+        for i, n in zip(example[here].tolist(), count[at].tolist(), strict=True):
+            out.append((None, None, None, int(lang[i].view(np.int64)), [int(w[i].view(np.int64)) for w in words], n))
+        if open_.any():
+            left = np.unique(_slot(keys[open_], slots)).astype(np.uint32).tobytes()
+            out.append((bucket, length << 8, keys[open_].tobytes() + count[open_].tobytes(), None, None, None))
+            out.append((bucket, _SLOTS | length, left, None, None, None))
+    columns = list(zip(*out, strict=True)) or [()] * len(_JOINED)
+    return pa.table([pa.array(c, t) for c, t in zip(columns, _JOINED.values(), strict=True)], list(_JOINED))
 
 
 def _one_scan(rows: DataFrame, open_counts: DataFrame | None, scan: int, packed: bytes, buckets: int,
@@ -262,6 +266,27 @@ def _spellings(batches: Iterator[pa.RecordBatch], packed: bytes) -> Iterator[pa.
                                       ["key", "spelling"])
 
 
+def _with_words(rows: DataFrame, counts: DataFrame, since: np.ndarray, buckets: int) -> DataFrame:
+    """(lang_key, words, f) of all counted phrases; each shard is searched only for those that the ones before lack."""
+    wanted = np.vstack([since != _NEVER, np.ones_like(since[:1], bool)])
+    packed, slots, found = zlib.compress(since.tobytes(), 1), since.shape[1], []
+    for shard in range(SHARDS):
+        bits = zlib.compress(np.packbits(wanted).tobytes(), 1)
+        spelled = rows.filter(F.col("shard") == shard).mapInArrow(
+            lambda batches, bits=bits: _spelled(batches, packed, bits, buckets), PACKED)
+        found.append(store(counts.unionByName(spelled).groupBy("bucket").applyInArrow(
+            lambda table: _joined(table, slots),
+            f"{PACKED}, lang_key long, words array<long>, f long"), "frequent-phrases"))
+        open_ = found[-1].filter("bucket is not null").select("bucket", "kind", "payload")
+        counts, wanted[:] = open_.filter(F.col("kind") < _SLOTS), False
+        # at most one number for each slot
+        for kind, left in open_.filter(F.col("kind") >= _SLOTS).select("kind", "payload").collect():
+            wanted[(kind ^ _SLOTS) - 1][np.frombuffer(left, np.uint32)] = True
+        if not wanted.any():
+            break
+    return reduce(DataFrame.unionByName, found).filter("bucket is null").select("lang_key", "words", "f")
+
+
 def frequent_phrases(encoded: DataFrame, buckets: int, least: int) -> tuple[DataFrame, DataFrame]:
     """Phrases (lang_key, words, f) and words (key, spelling), the latter repeated and with some rare ones.
 
@@ -282,13 +307,10 @@ def frequent_phrases(encoded: DataFrame, buckets: int, least: int) -> tuple[Data
             last = scan + SHARDS
         scan += 1
     packed = zlib.compress(since.tobytes(), 1)
-    done = rows.mapInArrow(lambda batches: _spelled(batches, packed, buckets), PACKED)
-    for scan, state in enumerate(states):
-        done = done.unionByName(state.filter(counts & (first_scan == scan - SHARDS + 1)))
-    schema = "lang_key long, words array<long>, f long"
     words = encoded.select("lang_key", "keys", "spelling").mapInArrow(
         lambda batches: _spellings(batches, packed), "key long, spelling string")
-    return store(done.groupBy("bucket").applyInArrow(_joined, schema), "frequent-phrases"), words
+    done = [state.filter(counts & (first_scan == n - SHARDS + 1)) for n, state in enumerate(states)]
+    return _with_words(rows, reduce(DataFrame.unionByName, done), since, buckets), words
 
 
 def mine_collocations(docs: DataFrame, least: int = 30, top: int = 2000, absorbed_percent: int = 80,

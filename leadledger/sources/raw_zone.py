@@ -104,6 +104,30 @@ def _cluster_by_batch(lines: DataFrame) -> DataFrame:
     return lines.repartition("year", "month", "day", "raw_key", chunk)
 
 
+def land_lists(spark: SparkSession, files: DataFrame, root: str) -> None:
+    """Write each (pull_id, platform, until, content) as one file in its own folder under the day of ``until``.
+
+    Landing a pull again replaces its file, so a rerun leaves each pull once.
+    """
+    dated = files.select("platform", "content", F.date_format("until", "yyyy").alias("year"),
+                         F.date_format("until", "MM").alias("month"), F.date_format("until", "dd").alias("day"), "pull_id")
+    for platform in [r[0] for r in files.select("platform").distinct().collect()]:
+        (dated.filter(F.col("platform") == platform).drop("platform").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").option("lineSep", "\n").partitionBy("year", "month", "day", "pull_id")
+         .text(platform_root(root, platform)))
+
+
+def read_lists(spark: SparkSession, root: str) -> DataFrame:
+    """(pull_id, platform, content) of all files that ``land_lists`` wrote under ``root``."""
+    top = os.path.join(root, "raw")
+    out = spark.createDataFrame([], "pull_id bigint, platform string, content string")
+    for platform in _list_dirs(spark, top) if _exists(spark, top) else []:
+        files = (spark.read.schema("value string, year string, month string, day string, pull_id bigint")
+                 .option("wholetext", True).text(platform_root(root, platform)))
+        out = out.unionByName(files.select("pull_id", F.lit(platform).alias("platform"), F.col("value").alias("content")))
+    return out
+
+
 def archive_batches(spark: SparkSession, lines: DataFrame, archive_root: str,
                     compression: str = "gzip") -> None:
     """Write a compressed archive copy of the given landed lines (originals stay)."""

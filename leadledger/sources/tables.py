@@ -29,6 +29,9 @@ SCHEMAS: dict[str, str] = {
         "signed_at timestamp"),
     "counselor_changes": "counselor_id bigint, office string, effective_at timestamp",
     "ad_set_offices": "platform string, ad_set_id string, office string",
+    "api_exchanges": (
+        "exchange_id bigint, pull_id bigint, platform string, account_id string, since date, until date, "
+        "after_cursor string, requested_at timestamp, http_status int, body string"),
     "budgets": "month date, office string, budget decimal(14,2)",
 }
 

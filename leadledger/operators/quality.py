@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.functions.names import OFFICES, PLATFORMS, UNKNOWN_OFFICE
@@ -19,19 +19,23 @@ from leadledger.operators.facts import FACT_GRAIN, FACT_KEY
 CHECK_COLUMNS = ["table_name", "test_name", "status", "row_count"]
 
 
-def _suite(table_name: str, counts: DataFrame, order: list[str]) -> DataFrame:
-    """Unpivot a one-row frame of failure counts into one row per test."""
+def _suite(table_name: str, counts: DataFrame, order: list[str], keys: tuple[str, ...] = ()) -> DataFrame:
+    """Unpivot failure counts, one row for all or for each of ``keys``, into one row per test."""
     stack = ", ".join(f"'{name}', cast(`{name}` AS bigint)" for name in order)
-    rows = counts.select(F.expr(f"stack({len(order)}, {stack}) AS (test_name, row_count)"))
+    rows = counts.select(*keys, F.expr(f"stack({len(order)}, {stack}) AS (test_name, row_count)"))
     return rows.select(
-        F.lit(table_name).alias("table_name"), "test_name",
+        *keys, F.lit(table_name).alias("table_name"), "test_name",
         F.when(F.col("row_count") == 0, "pass").otherwise("fail").alias("status"),
         F.col("row_count").cast("bigint").alias("row_count"))
 
 
-def staging_checks(staged: DataFrame) -> DataFrame:
-    """The eight staging tests over staged rows."""
-    tests = {
+def _failures(tests: dict[str, Column]) -> list[Column]:
+    """How many rows fail each test; a null condition passes."""
+    return [F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in tests.items()]
+
+
+def _staging_tests() -> dict[str, Column]:
+    return {
         "not_null_campaign_id": F.col("campaign_id").isNull(),
         "not_null_date": F.col("date").isNull(),
         "not_null_platform": F.col("platform").isNull(),
@@ -41,13 +45,16 @@ def staging_checks(staged: DataFrame) -> DataFrame:
         "leads_non_negative": F.col("leads") < 0,
         "clicks_leq_impressions": (F.col("clicks") > F.col("impressions")) & (F.col("impressions") != 0),
     }
-    counts = staged.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in tests.items()])
-    return _suite("stage_ads", counts, list(tests))
 
 
-def fact_checks(fact: DataFrame, as_of: dt.datetime, recency_hours: int = 25) -> DataFrame:
-    """The ten fact tests, including the key uniqueness and freshness tests."""
-    row_tests = {
+def staging_checks(staged: DataFrame) -> DataFrame:
+    """The eight staging tests over staged rows."""
+    tests = _staging_tests()
+    return _suite("stage_ads", staged.agg(*_failures(tests)), list(tests))
+
+
+def _fact_tests() -> dict[str, Column]:
+    return {
         "not_null_date": F.col("date").isNull(),
         "not_null_platform": F.col("platform").isNull(),
         "not_null_campaign_id": F.col("campaign_id").isNull(),
@@ -57,9 +64,14 @@ def fact_checks(fact: DataFrame, as_of: dt.datetime, recency_hours: int = 25) ->
         "spend_non_negative": F.col("spend") < 0,
         "leads_non_negative": F.col("leads") < 0,
     }
+
+
+def fact_checks(fact: DataFrame, as_of: dt.datetime, recency_hours: int = 25) -> DataFrame:
+    """The ten fact tests, including the key uniqueness and freshness tests."""
+    row_tests = _fact_tests()
     limit = ts_literal(as_of - dt.timedelta(hours=recency_hours))
     row_counts = fact.agg(
-        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in row_tests.items()],
+        *_failures(row_tests),
         F.max("updated_at").alias("_newest"))
     counts = row_counts.withColumn(
         "recency", F.when(F.col("_newest").isNull() | (F.col("_newest") < limit), 1).otherwise(0))
@@ -69,6 +81,26 @@ def fact_checks(fact: DataFrame, as_of: dt.datetime, recency_hours: int = 25) ->
         _suite("fct_ad_spend", dup_keys, ["unique_grain"]))
 
 
+def batch_checks(staged: DataFrame, brought: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The staging tests of every batch, and the fact tests of the rows that accepted ones bring to the merge.
+
+    ``staged`` holds the valid lines of all batches, ``brought`` the fact rows
+    of accepted ones; both name their raw_key.  A batch is as fresh as its
+    landing, so only one that brings no rows fails on recency.
+    """
+    keys = ("run_id", "raw_key", "platform")
+    batches = verdicts.select(*keys, "accepted")
+    tests, fact_tests = _staging_tests(), _fact_tests()
+    of_lines = batches.join(staged.groupBy("raw_key").agg(*_failures(tests)), "raw_key", "left").fillna(0, list(tests))
+    repeated = (brought.groupBy("raw_key", *FACT_KEY).count().groupBy("raw_key")
+                .agg(F.count_if(F.col("count") > 1).alias("unique_grain")))
+    of_rows = (batches.filter("accepted").join(brought.groupBy("raw_key").agg(*_failures(fact_tests)), "raw_key", "left")
+               .withColumn("recency", F.col("not_null_date").isNull().cast("int")).join(repeated, "raw_key", "left"))
+    names = [*fact_tests, "recency", "unique_grain"]
+    return _suite("stage_ads", of_lines, list(tests), keys).unionByName(
+        _suite("fct_ad_spend", of_rows.fillna(0, names), names, keys))
+
+
 def check_unique_grain(fact: DataFrame) -> DataFrame:
     """Fact keys held by more than one row, with the campaign names involved."""
     return (fact.groupBy(*FACT_KEY).agg(

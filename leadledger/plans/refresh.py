@@ -2,27 +2,26 @@
 
 ``refresh_ad_spend`` runs the data path for every batch landed since the
 last run, in landing order: land the lines in the raw zone, validate and gate
-each batch, check the staged rows, merge into the fact, check the merged
-months, publish only the touched months and append run-log and quality-log
-rows.  A failed gate leaves the fact table as it was.  Batches already
-applied are remembered with the table, so a rerun or a restart after a stop
-applies nothing twice.
+each batch, check the staged rows, merge into the fact, check what each batch
+brings, publish only the touched months and append run-log and quality-log
+rows.  A failed gate holds back its batch alone.  Batches already applied are
+remembered with the table, so a rerun or a restart after a stop applies nothing
+twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadledger.operators import incremental, quality, runs, staging, validation
+from leadledger.functions.names import PLATFORMS
+from leadledger.operators import history, incremental, quality, runs, staging, validation
 from leadledger.functions.timeutil import ts_literal
-from leadledger.operators.facts import FACT_COLUMNS, aggregate_spend
+from leadledger.operators.facts import FACT_COLUMNS, FACT_SCHEMA, aggregate_spend
 from leadledger.session import ensure_checkpoint_dir, scratch_path
 from leadledger.sources import raw_zone
 from leadledger.sources.fact_store import MonthlyTable
@@ -33,7 +32,7 @@ SPLIT_AT = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
 
 
 class GateFailed(RuntimeError):
-    """Raised when a fact check fails; nothing was published."""
+    """Raised when a check fails; nothing was published."""
 
 
 @dataclass
@@ -43,85 +42,56 @@ class RefreshResult:
     published: bool
 
 
-def _txn_id(batches: DataFrame) -> str:
-    """A deterministic id for a set of batches (the same set gives the same id)."""
-    digest = batches.select(F.sha2(F.concat_ws("|", F.array_sort(F.collect_list("raw_key"))), 256)).first()[0]
-    return (digest or hashlib.sha256(b"").hexdigest())[:32]
-
-
 def refresh_ad_spend(spark: SparkSession, lines: DataFrame, table: MonthlyTable, *, raw_root: str,
-                     quality_log: str, run_log: str, pull_runs: DataFrame | None = None,
-                     as_of: dt.datetime | None = None) -> RefreshResult:
+                     pull_runs: DataFrame | None = None) -> RefreshResult:
     """Land ``lines`` and apply every landed batch not yet applied to ``table``, in landing order."""
     ensure_checkpoint_dir(spark)
     raw_zone.land_lines(spark, lines, raw_root)
-    return apply_landed(spark, raw_zone.read_zone(spark, raw_root), table, quality_log=quality_log,
-                        run_log=run_log, pull_runs=pull_runs, as_of=as_of)
+    zone = raw_zone.read_zone(spark, raw_root)
+    # only the folders that hold a new batch are read in full
+    new = zone.select("raw_key", *raw_zone.DAY).join(table.applied_batches().select("raw_key"), "raw_key", "left_anti")
+    return apply_landed(spark, raw_zone.of_days(zone, raw_zone.days_of(new)), table, pull_runs=pull_runs)
 
 
-def apply_landed(spark: SparkSession, landed: DataFrame, table: MonthlyTable, *, quality_log: str | None,
-                 run_log: str | None = None, pull_runs: DataFrame | None = None,
-                 as_of: dt.datetime | None = None, txn: str | None = None) -> RefreshResult:
-    """Gate, merge, check and publish the complete batches in ``landed`` that ``table`` has not applied.
+def apply_landed(spark: SparkSession, landed: DataFrame, table: MonthlyTable, *,
+                 pull_runs: DataFrame | None = None) -> RefreshResult:
+    """Gate, merge, check and publish the batches in ``landed`` that ``table`` has not applied.
 
-    ``landed`` holds whole batches (every line of each raw_key).  Rejected
-    batches change nothing; they are remembered with the applied ones so a
-    rerun skips them too.  Raises ``GateFailed`` (publishing nothing) when a
-    fact check fails.
+    ``landed`` holds whole batches (every line of each raw_key).  Each batch is
+    judged on its own: a rejected one, one of an unknown platform and one that
+    puts two campaign names on a key change nothing and hold up no other.  The
+    new months, the outcome of every batch and pull and all test results appear
+    in one step, so a rerun or a restart after a stop repeats none of them.
     """
     ensure_checkpoint_dir(spark)
+    fresh = landed.join(table.applied_batches().select("raw_key"), "raw_key", "left_anti")
     # typed once: the gate, the staging checks and the merge all read these rows
-    validated = validation.validate_insights(landed).checkpoint()
-    verdicts = validation.batch_verdicts(validated)
-    done = table.applied_batches()
-    pending = verdicts if done is None else verdicts.join(done.select("raw_key"), "raw_key", "left_anti")
-    pending = pending.checkpoint()
-    accepted = pending.filter("accepted").select("raw_key", "platform", "landed_at")
-    counts = pending.agg(F.count_if("accepted").alias("a"), F.count_if(~F.col("accepted")).alias("r")).first()
-    n_accepted, n_rejected = int(counts["a"] or 0), int(counts["r"] or 0)
-    if n_accepted + n_rejected == 0:
+    validated = validation.validate_insights(fresh).checkpoint()
+    verdicts = validation.batch_verdicts(validated).checkpoint()
+    counts = verdicts.agg(F.count_if("accepted").alias("a"), F.count_if(~F.col("accepted")).alias("r")).first()
+
+    staged = staging.stage_rows(validated.filter(validation.is_valid()))
+    accepted = verdicts.filter("accepted")
+    per_batch = incremental.batch_rows(staged.join(accepted.select("raw_key"), "raw_key", "left_semi")).checkpoint()
+    known = accepted.filter(F.col("platform").isin(*PLATFORMS))
+    decided = incremental.decide_batches(table.read(), per_batch, known)
+    brought = incremental.merge_rows(per_batch, decided).checkpoint()
+
+    judged = verdicts.join(decided.select("raw_key", "applied"), "raw_key", "left").withColumn(
+        "blocked", F.col("accepted") & ~F.coalesce("applied", F.lit(False)))
+    attempts = verdicts.select("run_id", "raw_key", "platform", F.lit("").alias("status")) if pull_runs is None else pull_runs
+    outcomes = runs.batch_runs(attempts, judged)
+    logged = table.run_log().select(F.col("run_id").alias("logged_run"), F.col("raw_key").alias("logged_key"))
+    outcomes = outcomes.join(logged, (F.col("run_id") == F.col("logged_run"))
+                             & F.col("raw_key").eqNullSafe(F.col("logged_key")), "left_anti").checkpoint()
+    if not counts["a"] + counts["r"] and outcomes.isEmpty():
         return RefreshResult(0, 0, False)
 
-    run_id = txn or _txn_id(pending)
-    checked_at = as_of or dt.datetime.now(dt.timezone.utc)
-    new_lines = validated.join(accepted.select("raw_key"), "raw_key", "left_semi")
-    staged = staging.stage_rows(new_lines)
-    if quality_log:
-        _append_checks(quality.staging_checks(staged), quality_log, run_id, checked_at)
-
-    published = False
-    batch_rows = pending.select("raw_key", "platform", "landed_at")
-    if n_accepted:
-        current = table.read()
-        merged = incremental.apply_batches(spark, current, staged, accepted).checkpoint()
-        touched = staged.select(F.trunc("date", "month").alias("m")).distinct()
-        months = sorted(r[0] for r in touched.collect())
-        month_rows = merged.filter(F.trunc("date", "month").isin(months))
-        checks = quality.fact_checks(merged, checked_at).checkpoint()
-        if quality_log:
-            _append_checks(checks, quality_log, run_id, checked_at)
-        failing = [r["test_name"] for r in checks.filter(F.col("status") == "fail").collect()]
-        if failing:
-            _append_run_log(pull_runs, verdicts, pending, run_log)
-            raise GateFailed(f"fact checks failed: {failing}; nothing published")
-        published = table.publish(month_rows, run_id, batches=batch_rows)
-    else:
-        table.publish(table.read().limit(0), run_id, batches=batch_rows)
-    _append_run_log(pull_runs, verdicts, pending, run_log)
-    return RefreshResult(n_accepted, n_rejected, published)
-
-
-def _append_checks(checks: DataFrame, path: str, run_id: str, checked_at: dt.datetime) -> None:
-    (checks.select(F.lit(run_id).alias("run_id"), ts_literal(checked_at).alias("checked_at"), "*")
-     .write.mode("append").parquet(path))
-
-
-def _append_run_log(pull_runs: DataFrame | None, verdicts: DataFrame, pending: DataFrame,
-                    path: str | None) -> None:
-    if pull_runs is None or path is None:
-        return
-    runs_of_batches = pull_runs.join(pending.select("raw_key"), "raw_key", "left_semi")
-    runs.log_run(runs_of_batches, verdicts).write.mode("append").parquet(path)
+    months = table.touched_months(brought.filter("applied"))
+    merged = incremental.merge_into(table.read_months(months), brought) if months else None
+    table.publish(merged, batches=verdicts.select("raw_key", "run_id", "platform", "landed_at", "accepted"),
+                  run_log=outcomes, quality_log=quality.batch_checks(staged, brought, verdicts))
+    return RefreshResult(counts["a"], counts["r"], bool(months))
 
 
 def backfill(spark: SparkSession, table: MonthlyTable, rebuilt: DataFrame, start: dt.date, end: dt.date,
@@ -144,11 +114,12 @@ def backfill(spark: SparkSession, table: MonthlyTable, rebuilt: DataFrame, start
     new_rows = rebuilt.filter(in_range).select(*FACT_COLUMNS)
     month_rows = keep.unionByName(new_rows).checkpoint()
     checks = quality.fact_checks(month_rows, as_of)
+    # names may differ on one key: the rebuilt fact keeps a row for each
     failing = [r["test_name"] for r in checks.filter(F.col("status") == "fail").collect()
-               if r["test_name"] != "recency"]
+               if r["test_name"] not in ("recency", "unique_grain")]
     if failing:
         raise GateFailed(f"fact checks failed: {failing}; nothing published")
-    return table.publish(month_rows, run_id or f"backfill-{uuid.uuid4().hex}", months=months)
+    return table.publish(month_rows, run_id, months=months)
 
 
 # --- registered jobs -------------------------------------------------------
@@ -168,11 +139,8 @@ def _split_staged(spark: SparkSession, base_dir: str, at: dt.datetime):
 def full_refresh(spark: SparkSession, base_dir: str, root: str) -> MonthlyTable:
     """Run the daily refresh over every landed batch into a fresh table under ``root``."""
     table = MonthlyTable(spark, os.path.join(root, "fct_ad_spend"))
-    lines = spend.insight_lines(spark, base_dir)
-    as_of = lines.agg(F.max("landed_at")).first()[0]
-    refresh_ad_spend(spark, lines, table, raw_root=os.path.join(root, "lake"),
-                     quality_log=os.path.join(root, "quality_log"), run_log=os.path.join(root, "run_log"),
-                     pull_runs=read_table(spark, base_dir, "pull_runs"), as_of=as_of)
+    refresh_ad_spend(spark, spend.insight_lines(spark, base_dir), table, raw_root=os.path.join(root, "lake"),
+                     pull_runs=read_table(spark, base_dir, "pull_runs"))
     return table
 
 
@@ -181,6 +149,24 @@ def refresh_ad_spend_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return full_refresh(spark, base_dir, root).read().select(*FACT_COLUMNS)
 
 
+def refresh_run_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The run log and the quality log after a refresh over every landed batch."""
+    table = full_refresh(spark, base_dir, _fresh_dir(spark, "refresh"))
+    nothing = F.lit(None).cast("string")
+    outcomes = table.run_log().withColumns({"log": F.lit("run"), "table_name": nothing, "test_name": nothing})
+    return outcomes.unionByName(table.quality_log().withColumn("log", F.lit("quality"))).select(
+        "log", "run_id", "raw_key", "platform", "table_name", "test_name", "status", "row_count")
+
+
+def ad_spend_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every state of the spend fact over all landed batches, with its validity."""
+    lines = spend.typed_once(spark, base_dir)
+    verdicts = validation.batch_verdicts(lines).filter("accepted").filter(F.col("platform").isin(*PLATFORMS)).checkpoint()
+    per_batch = incremental.batch_rows(staging.stage_rows(validation.accepted_lines(lines, verdicts))).checkpoint()
+    nothing = spark.createDataFrame([], FACT_SCHEMA)
+    return history.spend_history(incremental.merge_rows(per_batch, incremental.decide_batches(nothing, per_batch, verdicts)))
+
+
 def upsert_ad_spend_job(spark: SparkSession, base_dir: str, at: dt.datetime = SPLIT_AT) -> DataFrame:
     """Merge the fact of batches landed from ``at`` into the fact of earlier batches."""
     before, after = _split_staged(spark, base_dir, at)
@@ -291,8 +277,9 @@ def compact_raw_job(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date
 
 def refresh_sources_job(spark: SparkSession, base_dir: str,
                         as_of: dt.datetime = dt.datetime(2024, 7, 1, 2, 0, tzinfo=dt.timezone.utc)) -> DataFrame:
-    """Freshness per platform; each platform's fact is refreshed independently of the others."""
-    return runs.source_freshness(read_table(spark, base_dir, "pull_runs"), spend.verdicts(spark, base_dir), as_of)
+    """Refresh all platforms, each batch judged on its own, then report how fresh each platform is."""
+    table = full_refresh(spark, base_dir, _fresh_dir(spark, "sources"))
+    return runs.source_freshness(read_table(spark, base_dir, "pull_runs"), table.applied_batches(), as_of)
 
 
 def guard_schema_job(spark: SparkSession, base_dir: str) -> DataFrame:

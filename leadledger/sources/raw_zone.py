@@ -74,6 +74,19 @@ def read_zone(spark: SparkSession, root: str, platforms: list[str] | None = None
     return out
 
 
+DAY = ["year", "month", "day"]
+
+
+def days_of(lines: DataFrame) -> list[str]:
+    """The distinct run dates of lines, as many as the calendar has days."""
+    return [r[0] for r in lines.select(F.concat_ws("-", *DAY)).distinct().collect()]
+
+
+def of_days(zone: DataFrame, days: list[str]) -> DataFrame:
+    """Lines of some run dates; folders of other days aren't read."""
+    return zone.filter(F.concat_ws("-", *DAY).isin(days))
+
+
 def land_lines(spark: SparkSession, lines: DataFrame, root: str) -> int:
     """Append lines not yet in the raw zone; returns the number of platforms written.
 
@@ -87,7 +100,7 @@ def land_lines(spark: SparkSession, lines: DataFrame, root: str) -> int:
     written = 0
     for platform in platforms:
         part = incoming.filter(F.col("platform") == platform)
-        existing = read_zone(spark, root, [platform])
+        existing = of_days(read_zone(spark, root, [platform]), days_of(part))
         fresh = part.join(existing.select(*LINE_KEY), LINE_KEY, "left_anti")
         (_cluster_by_batch(fresh)
          .write.mode("append").partitionBy("year", "month", "day")
@@ -157,6 +170,19 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The names of all files and folders in a folder."""
+    fs, hpath = _hadoop_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+
+
+def rename_file(spark: SparkSession, old: str, new: str) -> None:
+    """Give a file its final name; an existing file is never replaced."""
+    fs, hpath = _hadoop_path(spark, old)
+    if _exists(spark, new) or not fs.rename(hpath, _hadoop_path(spark, new)[1]):
+        raise FileExistsError(f"{new} was written by another run")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop file system."""
     return _exists(spark, path)

@@ -1,88 +1,45 @@
 """Keep the spend fact current from newly landed lines, as a stream.
 
-Lines arrive in landing order.  Each micro-batch is first appended to a
-pending area kept with the target table (lines already held are skipped, so
-a replayed micro-batch adds nothing).  A batch is complete once a line with a
-later landing time has been seen; complete batches not yet applied are then
-applied whole and in landing order with the same gate, merge, checks and
-month-level publish as the daily refresh.  ``flush`` applies what is still
-pending when the input is known to be complete (for example after an
-``availableNow`` run).  Lines already held and batches already applied are
-skipped by their keys, so a replayed micro-batch changes nothing and a new
-checkpoint, whose batches count from 0 again, loses nothing.  One writer at a time.
+Lines arrive in landing order, and a batch may span triggers.  Spark's own
+streaming state holds the lines of open batches in groups of bounded size; a
+batch is complete, and leaves the state, once a line has landed later than it by
+the clock's step of a millisecond.  Complete batches are applied whole and in
+landing order like those of the daily refresh.  A landing job that has finished
+a day can close its last batches by a line without a raw_key, which only moves
+the clock.  The target remembers applied batches, so neither a replayed trigger
+nor a new checkpoint applies one twice.  One writer at a time.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadledger.plans.refresh import apply_landed
 from leadledger.sources.fact_store import MonthlyTable
-from leadledger.sources.raw_zone import path_exists
-
-LINE_KEY = ["raw_key", "line_no"]
-LINE_SCHEMA = ("raw_key string, platform string, account_id string, run_id string, landed_at timestamp, "
-               "line_no int, payload string")
-
-
-def pending_path(table: MonthlyTable) -> str:
-    return os.path.join(table.path, "_pending")
-
-
-def _pending(spark: SparkSession, table: MonthlyTable) -> DataFrame:
-    path = pending_path(table)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], LINE_SCHEMA)
-    return spark.read.schema(LINE_SCHEMA).parquet(path)
-
-
-def _hold(spark: SparkSession, table: MonthlyTable, lines: DataFrame) -> None:
-    fresh = lines.select(*[c.split()[0] for c in LINE_SCHEMA.split(", ")]).dropDuplicates(LINE_KEY)
-    fresh = fresh.join(_pending(spark, table).select(*LINE_KEY), LINE_KEY, "left_anti")
-    fresh.write.mode("append").parquet(pending_path(table))
-
-
-def _unapplied(spark: SparkSession, table: MonthlyTable) -> DataFrame:
-    lines = _pending(spark, table)
-    done = table.applied_batches()
-    return lines if done is None else lines.join(done.select("raw_key"), "raw_key", "left_anti")
-
-
-def apply_micro_batch(spark: SparkSession, table: MonthlyTable, lines: DataFrame,
-                      quality_log: str | None = None) -> None:
-    """Hold the micro-batch's lines, then apply every batch known to be complete.
 
-    The newest landing time seen is the stream's clock for the freshness check.
-    """
-    _hold(spark, table, lines)
-    seen = _pending(spark, table).agg(F.max("landed_at")).first()[0]
-    if seen is None:
-        return
-    complete = _unapplied(spark, table).filter(F.col("landed_at") < F.lit(seen))
-    apply_landed(spark, complete, table, quality_log=quality_log, as_of=seen.astimezone(dt.timezone.utc))
+#: Lines of a batch that share one entry of the streaming state.
+GROUP = 1000
+_KEYS = ["raw_key", "platform", "account_id", "run_id", "landed_at"]
 
 
-def flush(spark: SparkSession, table: MonthlyTable, quality_log: str | None = None) -> None:
-    """Apply every pending batch; call when no more lines of them can arrive."""
-    seen = _pending(spark, table).agg(F.max("landed_at")).first()[0]
-    if seen is not None:
-        apply_landed(spark, _unapplied(spark, table), table, quality_log=quality_log,
-                     as_of=seen.astimezone(dt.timezone.utc))
+def complete_batches(lines: DataFrame) -> DataFrame:
+    """The lines of every batch, once it is known to be complete."""
+    grouped = (lines.withWatermark("landed_at", "1 millisecond")
+               .groupBy(*_KEYS, F.floor(F.col("line_no") / GROUP).alias("part"))
+               .agg(F.collect_set(F.struct("line_no", "payload")).alias("lines")))
+    return grouped.filter("raw_key IS NOT NULL").select(*_KEYS, F.explode("lines").alias("line")).select(*_KEYS, "line.*")
 
 
 def start_spend_stream(spark: SparkSession, lines: DataFrame, table: MonthlyTable, checkpoint: str,
-                       quality_log: str | None = None, available_now: bool = True,
-                       processing_time: str | None = None) -> StreamingQuery:
+                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the streaming refresh of ``table`` from a streaming DataFrame of landed lines."""
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        apply_micro_batch(spark, table, batch, quality_log)
+        apply_landed(spark, batch, table)
 
-    writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = (complete_batches(lines).writeStream.outputMode("append").foreachBatch(apply)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()

@@ -4,11 +4,13 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import base_row, lines_df
-from leadledger.operators import facts, incremental, staging, validation
+from leadledger.operators import facts, history, incremental, staging, validation
 from leadledger.plans import refresh
+from leadledger.sources import versions
 from leadledger.sources.fact_store import MonthlyTable
 from leadledger.streaming import spend_stream
 
@@ -130,55 +132,81 @@ def test_apply_batches_equals_sequential_application(spark):
     assert len(got) == len(expected)
 
 
+def contents(table):
+    return [sorted(map(str, df.collect())) for df in (table.read(), table.run_log(), table.quality_log(), table.applied_batches())]
+
+
 def test_refresh_pipeline_reruns_change_nothing(spark, scratch):
     lines = _scenario(spark)
     table = MonthlyTable(spark, os.path.join(scratch, "fact"))
-    kwargs = dict(raw_root=os.path.join(scratch, "lake"), quality_log=os.path.join(scratch, "q"),
-                  run_log=os.path.join(scratch, "r"), as_of=dt.datetime(2024, 1, 8, 3, tzinfo=UTC))
-    first = refresh.refresh_ad_spend(spark, lines, table, **kwargs)
-    snapshot = sorted(map(tuple, table.read().collect()))
-    second = refresh.refresh_ad_spend(spark, lines, table, **kwargs)
+    first = refresh.refresh_ad_spend(spark, lines, table, raw_root=os.path.join(scratch, "lake"))
+    snapshot = contents(table)
+    second = refresh.refresh_ad_spend(spark, lines, table, raw_root=os.path.join(scratch, "lake"))
     assert first.applied_batches == 7 and first.rejected_batches == 1
     assert second.applied_batches == 0 and not second.published
-    assert sorted(map(tuple, table.read().collect())) == snapshot
-    staged = staged_of(lines)
-    assert len(snapshot) == len(sequential(staged.collect()))
-    checks = spark.read.parquet(os.path.join(scratch, "q"))
-    assert set(checks.columns) >= {"run_id", "checked_at", "table_name", "test_name", "status", "row_count"}
+    assert contents(table) == snapshot
+    assert table.read().count() == len(sequential(staged_of(lines).collect()))
 
 
-def test_failed_gate_leaves_the_table_unchanged(spark, scratch):
+def test_daily_runs_give_the_same_table_as_one(spark, scratch):
     lines = _scenario(spark)
-    table = MonthlyTable(spark, os.path.join(scratch, "fact"))
-    late = dt.datetime(2024, 3, 1, tzinfo=UTC)
-    try:
-        refresh.refresh_ad_spend(spark, lines, table, raw_root=os.path.join(scratch, "lake"),
-                                 quality_log=os.path.join(scratch, "q"), run_log=os.path.join(scratch, "r"),
-                                 as_of=late)
-    except refresh.GateFailed as err:
-        assert "recency" in str(err)
-    else:
-        raise AssertionError("a stale fact must stop publishing")
-    assert table.read().count() == 0
-    failed = spark.read.parquet(os.path.join(scratch, "q")).filter("status = 'fail'").collect()
-    assert [r.test_name for r in failed] == ["recency"]
+    tables = [MonthlyTable(spark, os.path.join(scratch, name)) for name in ("daily", "once")]
+    for row_ in lines.select("landed_at").distinct().orderBy("landed_at").collect():
+        refresh.refresh_ad_spend(spark, lines.filter(F.col("landed_at") == row_[0]), tables[0], raw_root=os.path.join(scratch, "a"))
+    refresh.refresh_ad_spend(spark, lines, tables[1], raw_root=os.path.join(scratch, "b"))
+    assert contents(tables[0]) == contents(tables[1])
 
 
-def test_publish_is_finished_by_a_rerun_after_a_stop(spark, scratch):
+def test_a_bad_batch_holds_up_no_other(spark, scratch):
+    day = [dt.datetime(2024, 1, d, 2, tzinfo=UTC) for d in (5, 8)]
     table = MonthlyTable(spark, os.path.join(scratch, "fact"))
-    lines = lines_df(spark, [row(5, "1.00")])
-    fact = facts.aggregate_spend(staging.replay_raw(staged_of(lines)))
-    table.publish(fact, "t1")
-    # a stop after staging but before the months were replaced: the ready copy exists
-    newer = fact.withColumn("spend", F.lit(Decimal("9.00")).cast("decimal(22,2)"))
-    stage = os.path.join(table.path, "_staging", "t2")
-    newer.withColumn("month", F.trunc("date", "month")).write.partitionBy("month").parquet(
-        os.path.join(stage, "rows"))
-    open(os.path.join(stage, "_READY"), "w").write("t2")
-    assert [r.spend for r in table.read().collect()] == [Decimal("1.00")]
-    assert table.publish(fact, "t2")
-    assert [r.spend for r in table.read().collect()] == [Decimal("9.00")]
-    assert not table.publish(fact, "t2")
+    lines = (batch(spark, "good", day[0], [row(4)]).unionByName(batch(spark, "bad", day[1], [row(5, "-1")]))
+             .unionByName(batch(spark, "odd", day[1], [row(5)], platform="other")))
+    attempts = spark.createDataFrame([("r-gone", None, "google", "failed"), ("r-skipped", None, "zalo", "skipped")],
+                                     "run_id string, raw_key string, platform string, status string")
+    refresh.refresh_ad_spend(spark, lines, table, raw_root=os.path.join(scratch, "lake"), pull_runs=attempts)
+    assert [(r.platform, r.date.day) for r in table.read().collect()] == [("facebook", 4)]
+    assert sorted((r.platform, r.status, r.row_count) for r in table.run_log().collect()) == [
+        ("facebook", "failed", 0), ("facebook", "success", 1), ("google", "failed", 0), ("other", "failed", 1), ("zalo", "skipped", 0)]
+    failed = table.quality_log().filter("status = 'fail'").select("platform", "table_name", "test_name")
+    assert sorted(map(tuple, failed.collect())) == [("other", "fct_ad_spend", "recency"), ("other", "stage_ads", "accepted_platform")]
+
+
+def test_a_stop_while_publishing_shows_the_old_version(spark, scratch, monkeypatch):
+    table, lake = MonthlyTable(spark, os.path.join(scratch, "fact")), os.path.join(scratch, "lake")
+    moments = [dt.datetime(2024, m, 2, 2, tzinfo=UTC) for m in (1, 2, 3)]
+    refresh.refresh_ad_spend(spark, batch(spark, "b1", moments[0], [row(1)]), table, raw_root=lake)
+    before = contents(table)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(versions, "rename_file", stop)
+        with pytest.raises(KeyboardInterrupt):
+            refresh.refresh_ad_spend(spark, batch(spark, "b2", moments[1], [row(2), row(9)]), table, raw_root=lake)
+    assert contents(table) == before
+    refresh.refresh_ad_spend(spark, batch(spark, "b3", moments[2], [row(12)]), table, raw_root=lake)
+    assert sorted(r.date.day for r in table.read().collect()) == [1, 2, 9, 12]
+    assert table.run_log().count() == 3
+
+
+def test_history_holds_the_table_of_every_moment(spark):
+    lines = _scenario(spark).unionByName(batch(spark, "b09", dt.datetime(2024, 1, 8, 2, tzinfo=UTC), [row(20, "3.50", adset="s2")]))
+    lines = lines.unionByName(batch(spark, "b10", dt.datetime(2024, 1, 9, 2, tzinfo=UTC), [row(20, "3.50", adset="s2")]))
+    staged = staged_of(lines)
+    accepted = validation.batch_verdicts(validation.validate_insights(lines)).filter("accepted")
+    per_batch = incremental.batch_rows(staged)
+    empty = spark.createDataFrame([], facts.FACT_SCHEMA)
+    states = history.spend_history(incremental.merge_rows(
+        per_batch, incremental.decide_batches(empty, per_batch, accepted))).collect()
+    for moment in sorted({r.landed_at for r in accepted.collect()}):
+        valid = {(r.date, r.platform, r.campaign_id, r.ad_set_id): (r.campaign_name, r.spend, r.impressions, r.clicks, r.leads)
+                 for r in states if r.valid_from <= moment and (r.valid_to is None or r.valid_to > moment)}
+        want = sequential([r for r in staged.collect() if r.loaded_at <= moment])
+        assert valid == {key: value[:5] for key, value in want.items()}
+    of_set = sorted((r.valid_from.day, r.spend) for r in states if r.ad_set_id == "s2")
+    assert of_set == [(8, Decimal("3.50"))]
 
 
 def test_upsert_replaces_keys_and_keeps_others(spark):
@@ -239,10 +267,9 @@ def test_every_backfill_takes_effect(spark, scratch):
 
 def test_a_new_stream_checkpoint_loses_no_lines(spark, scratch):
     table, source = MonthlyTable(spark, os.path.join(scratch, "fact")), os.path.join(scratch, "source")
-    for day in (5, 6):
+    for day in (5, 6, 9, 10):  # a gap in the landings, and a last day that stays open
         new = batch(spark, f"b{day}", dt.datetime(2024, 1, day, 3, tzinfo=UTC), [row(day - 1)])
         new.write.mode("append").parquet(source)
         stream = spark.readStream.schema(new.schema).parquet(source)
         spend_stream.start_spend_stream(spark, stream, table, os.path.join(scratch, f"checkpoint{day}")).awaitTermination()
-    spend_stream.flush(spark, table)
-    assert sorted(r.date.day for r in table.read().collect()) == [4, 5]
+    assert sorted(r.date.day for r in table.read().collect()) == [4, 5, 8]

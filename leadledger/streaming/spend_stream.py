@@ -29,14 +29,15 @@ def complete_batches(lines: DataFrame) -> DataFrame:
     grouped = (lines.withWatermark("landed_at", "1 millisecond")
                .groupBy(*_KEYS, F.floor(F.col("line_no") / GROUP).alias("part"))
                .agg(F.collect_set(F.struct("line_no", "payload")).alias("lines")))
-    return grouped.filter("raw_key IS NOT NULL").select(*_KEYS, F.explode("lines").alias("line")).select(*_KEYS, "line.*")
+    return grouped.select(*_KEYS, F.explode("lines").alias("line")).select(*_KEYS, "line.*")
 
 
 def start_spend_stream(spark: SparkSession, lines: DataFrame, table: MonthlyTable, checkpoint: str,
                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the streaming refresh of ``table`` from a streaming DataFrame of landed lines."""
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        apply_landed(spark, batch, table)
+        # a filter on the stream would be moved ahead of the clock, which lines without a batch must reach
+        apply_landed(spark, batch.filter("raw_key IS NOT NULL"), table)
 
     writer = (complete_batches(lines).writeStream.outputMode("append").foreachBatch(apply)
               .option("checkpointLocation", checkpoint))

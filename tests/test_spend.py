@@ -273,3 +273,18 @@ def test_a_new_stream_checkpoint_loses_no_lines(spark, scratch):
         stream = spark.readStream.schema(new.schema).parquet(source)
         spend_stream.start_spend_stream(spark, stream, table, os.path.join(scratch, f"checkpoint{day}")).awaitTermination()
     assert sorted(r.date.day for r in table.read().collect()) == [4, 5, 8]
+
+
+def test_a_closing_line_completes_the_last_batch(spark, scratch):
+    table, source = MonthlyTable(spark, os.path.join(scratch, "fact")), os.path.join(scratch, "source")
+    new = batch(spark, "b5", dt.datetime(2024, 1, 5, 3, tzinfo=UTC), [row(4), row(5)])
+    for lines in (new.filter("line_no = 0"), new.filter("line_no = 1")):  # one batch over two runs
+        lines.write.mode("append").parquet(source)
+        spend_stream.start_spend_stream(spark, spark.readStream.schema(new.schema).parquet(source), table,
+                                        os.path.join(scratch, "checkpoint")).awaitTermination()
+    assert table.read().count() == 0
+    closing = spark.createDataFrame([(dt.datetime(2024, 1, 5, 4, tzinfo=UTC),)], "landed_at timestamp")
+    new.limit(0).unionByName(closing, allowMissingColumns=True).write.mode("append").parquet(source)
+    spend_stream.start_spend_stream(spark, spark.readStream.schema(new.schema).parquet(source), table,
+                                    os.path.join(scratch, "checkpoint")).awaitTermination()
+    assert sorted(r.date.day for r in table.read().collect()) == [4, 5]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.functions.names import UNKNOWN_OFFICE, office_from_name
@@ -223,3 +223,30 @@ def check_orphans(contacts: DataFrame, contracts: DataFrame, crm_leads: DataFram
             .unionByName(orphan("contracts.lead_id", contracts, "lead_id", crm_leads, "lead_id"))
             .unionByName(orphan("form_leads.campaign_id", form_leads, "campaign_id", staged, "campaign_id"))
             .unionByName(orphan("crm_leads.counselor_id", crm_leads, "counselor_id", changes, "counselor_id")))
+
+
+def lead_cohorts(dedupe: DataFrame, leads: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Persons of each monthly cohort, and how many have signed and for what value after each number of months.
+
+    Every age up to the latest contract's month has a row, also without
+    contracts.  Contracts of unknown leads or from before the cohort are left out.
+    """
+    month = utc_month(F.col("created_at"))
+    primary = dedupe.filter("is_primary").join(leads.select("lead_id", "created_at"), "lead_id").select(
+        "person_lead_id", month.alias("cohort"))
+    signed_month = utc_month(F.col("signed_at"))
+    signed = (contracts.join(dedupe.select("lead_id", "person_lead_id"), "lead_id").join(primary, "person_lead_id")
+              .withColumn("age", F.months_between(signed_month, "cohort").cast("int")).filter("age >= 0"))
+    first = signed.groupBy("cohort", "person_lead_id").agg(F.min("age").alias("age")).groupBy("cohort", "age").agg(
+        F.count("*").alias("signed"))
+    values = signed.groupBy("cohort", "age").agg(F.sum("contract_value").alias("contract_value"))
+    latest = contracts.agg(F.max(signed_month).alias("latest"))
+    ages = F.greatest(F.coalesce(F.months_between("latest", "cohort"), F.lit(0)), F.lit(0)).cast("int")
+    grid = (primary.groupBy("cohort").agg(F.count("*").alias("persons")).join(F.broadcast(latest))  # one row
+            .select("cohort", "persons", F.explode(F.sequence(F.lit(0), ages)).alias("age")))
+    upto = Window.partitionBy("cohort").orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = grid.join(first, ["cohort", "age"], "left").join(values, ["cohort", "age"], "left")
+    total = F.coalesce(F.sum("signed").over(upto), F.lit(0))
+    return filled.select("cohort", "age", "persons", total.alias("signed"),
+                         F.coalesce(F.sum("contract_value").over(upto), _zero()).cast("decimal(24,2)").alias("contract_value"),
+                         (total / F.col("persons")).alias("signed_rate"))

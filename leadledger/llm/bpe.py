@@ -28,6 +28,7 @@ from leadledger.llm.words import text_array
 CACHED_WORDS = 400_000
 _NEVER = 1 << 60
 _FIRST_LATER_SCRIPT = 0x558
+_BLANKS = "\t-\r \x85\xa0"  # the separators U+001C to U+001F are none, unlike in Python's own class
 _LATER_SCRIPTS = re.compile(f"[^\0-{chr(_FIRST_LATER_SCRIPT - 1)}]")
 
 
@@ -36,7 +37,8 @@ def _split_pattern() -> re.Pattern:
     def kind(initial: str) -> str:
         return "".join(chr(c) for c in range(_FIRST_LATER_SCRIPT) if unicodedata.category(chr(c))[0] == initial)
     letters, numbers = kind("L"), kind("N")
-    return re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{letters}]+| ?[{numbers}]+| ?[^\s{letters}{numbers}]+|\s+(?!\S)|\s+")
+    return re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{letters}]+| ?[{numbers}]+| ?[^{_BLANKS}{letters}{numbers}]+"
+                      rf"|[{_BLANKS}]+(?![^{_BLANKS}])|[{_BLANKS}]+")
 
 
 _PIECES = _split_pattern()

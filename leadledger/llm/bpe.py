@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from leadledger.llm.words import text_array
 
 #: Words kept with their ids by one Python worker.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 _NEVER = 1 << 60
 _FIRST_LATER_SCRIPT = 0x558
 _BLANKS = "\t-\r \x85\xa0"  # the separators U+001C to U+001F are none, unlike in Python's own class

@@ -23,7 +23,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages`` has tree, node, parent, score, role and text; (tree, node) is
     unique.  A path's rank is its mean score, then its smallest leaf.  A null
     score counts as 0.  A message whose parent is null or missing is a root.
-    Messages that answer each other in a circle have no root and are left out.
+    Messages that answer each other in a circle have no root and are left out,
+    and so are messages without a tree.
     """
     ensure_checkpoint_dir(messages.sparkSession)
     nodes = messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))

@@ -11,10 +11,11 @@ overlap with that union can reach the threshold.
    share can tie up a large group of otherwise different ones.  Members of large
    groups are grouped once more, by their rarest n-grams: two sets that qualify
    share one of them, while common passages hardly count (``_rarest``).
-3. Groups of any size are cut into blocks, and each pair of blocks is one unit of
-   work.  Within a unit the union of n-grams bounds every member's overlap; members
-   that qualify are opened, and one product of their n-gram matrices gives all
-   exact overlaps (``_links``).
+3. Groups of any size are cut into blocks.  Members of one block are compared by one
+   product of their n-gram matrices, which gives all exact overlaps (``_links``).
+4. In a group of several blocks, most members are soon connected: sets that stand for
+   the first blocks visit all blocks.  What is left outside the largest class visits
+   only blocks whose stored union of n-grams holds enough of its own (``_qualify``).
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ from leadledger.llm.words import (PACKED, bucket_count, find_words, mix, pack, r
 from leadledger.operators.components import connected_components
 from leadledger.session import scratch_path, store
 
-BLOCK = 500
+BLOCK, ENVOYS, UNIONS_AT_ONCE = 500, 8, 32
+TEXT_AT_ONCE, SETS_AT_ONCE = 1 << 18, 1 << 22
 FILTER_BITS = 1 << 23
 CELLS, _PAGE = 1 << 22, 1 << 15
 _BAND_EDGES = np.unique(np.ceil(1.4 ** np.arange(90)).astype(np.int64))
@@ -52,14 +54,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     base = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     path = scratch_path(spark, "ngram-sets")
-    base.mapInArrow(lambda batches: _describe(batches, width), "id long, n_shingles long, set_key long") \
+    base.mapInArrow(lambda batches: _describe(batches, width), "id long, n_shingles long, set_key long, grams binary") \
         .write.parquet(path)
     sets = spark.read.parquet(path)
     buckets = bucket_count(base)
-    texts = base.select("text")
-    groups = _group(texts, width, buckets, lambda found: _part_keys(found, percent))
-    groups = _split_large(texts, groups, width, percent, buckets)
-    links = _open_groups(base, groups, width, percent, buckets)
+    grams = sets.filter("set_key is not null").select(F.col("set_key").alias("node"), "grams")
+    groups = _group(grams, buckets, lambda found: _part_keys(found, percent))
+    groups = _split_large(grams, groups, percent, buckets)
+    links = _open_groups(grams, groups, percent, buckets)
+    sets = sets.drop("grams")
     repeated = sets.groupBy("id").agg(F.min("set_key").alias("node_b"), F.max("set_key").alias("last"))
     same_id = sets.join(repeated.filter("node_b < last"), "id").select(F.col("set_key").alias("node_a"), "node_b")
     classes = connected_components(links.unionByName(same_id))
@@ -75,7 +78,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's sorted distinct window hashes."""
-    for low, high in text_slices(texts):
+    for low, high in text_slices(texts, TEXT_AT_ONCE):
         words = find_words(texts.slice(low, high - low), fold_case=True)
         windows, at = window_hashes(words.value, width), row_ranges(words.row, high - low).tolist()
         for first, end in zip(at, at[1:], strict=False):
@@ -92,12 +95,31 @@ def _set_key(found: np.ndarray) -> np.uint64:
 
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys = [], []
-        for found in _sets(text_array(batch.column(1)), width):
-            sizes.append(len(found))
-            keys.append(int(_set_key(found).astype(np.int64)) if len(found) else None)
-        yield pa.record_batch([batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
-                              ["id", "n_shingles", "set_key"])
+        texts = text_array(batch.column(1))
+        for low, high in text_slices(texts, SETS_AT_ONCE):
+            sizes, keys, grams = [], [], []
+            for found in _sets(texts.slice(low, high - low), width):
+                sizes.append(len(found))
+                keys.append(int(_set_key(found).astype(np.int64)) if len(found) else None)
+                grams.append(found.tobytes() if len(found) else None)
+            yield pa.record_batch([batch.column(0).slice(low, high - low).cast(pa.int64()), pa.array(sizes, pa.int64()),
+                                   pa.array(keys, pa.int64()), pa.array(grams, pa.binary())],
+                                  ["id", "n_shingles", "set_key", "grams"])
+
+
+def _stored(batches: Iterator[pa.RecordBatch], chosen=None) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Different (node, grams) of a few megabytes at a time; ``chosen``: only those in a bitmap."""
+    for batch in batches:
+        for low, high in text_slices(batch.column(1).cast(pa.large_binary()), SETS_AT_ONCE):
+            node, place = np.unique(batch.column(0).slice(low, high - low).to_numpy(), return_index=True)
+            if chosen:
+                inside = _is_in(chosen.value, node.view(np.uint64))
+                node, place = node[inside], place[inside]
+            yield node, batch.column(1).take(pa.array(low + place))
+
+
+def _arrays(grams: pa.Array) -> Iterator[np.ndarray]:
+    return (np.frombuffer(value.as_buffer(), np.uint64) for value in grams)
 
 
 def _part_keys(found: np.ndarray, percent: int) -> Iterator[np.ndarray]:
@@ -123,37 +145,31 @@ def _part_keys(found: np.ndarray, percent: int) -> Iterator[np.ndarray]:
             yield mix(mix(np.setdiff1d(np.arange(parts, dtype=np.uint64), part[cut]) + salt))
 
 
-def _group(texts: DataFrame, width: int, buckets: int, keys_of, chosen=None) -> DataFrame:
+def _group(grams: DataFrame, buckets: int, keys_of, chosen=None) -> DataFrame:
     """Connected components (node, component) of sets that have a key of ``keys_of`` in common."""
     return connected_components(
-        texts.mapInArrow(lambda b: _keyed(b, width, buckets, keys_of, chosen), PACKED)
+        grams.mapInArrow(lambda b: _keyed(b, buckets, keys_of, chosen), PACKED)
         .groupBy("bucket").applyInArrow(_same_key, "node_a long, node_b long"))
 
 
-def _keyed(batches: Iterator[pa.RecordBatch], width: int, buckets: int, keys_of, chosen) -> Iterator[pa.RecordBatch]:
-    """Packed (key, set) entries; sets that meet within a batch are already linked here.
+def _keyed(batches: Iterator[pa.RecordBatch], buckets: int, keys_of, chosen) -> Iterator[pa.RecordBatch]:
+    """Packed (key, set) entries; sets that are read together are already linked here.
 
-    A key goes to the shuffle once a batch, with its smallest set.  Every other
-    set there is tied to that one by an entry of their own, so a key that a
+    Of the sets read together, a key goes to the shuffle once, with the smallest.
+    Every other set is tied to that one by an entry of their own, so a key that a
     large share of all documents has stays small.
     """
-    for batch in batches:
-        keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
-        seen = set()
-        for found in _sets(text_array(batch.column(0)), width):
-            if not len(found) or (owner := _set_key(found)) in seen or chosen and not _is_in(chosen.value, owner):
-                continue
-            seen.add(owner)
-            for part in keys_of(found):
-                keys.append(part)
-                owners.append(np.full(len(part), owner))
-        key, owner = np.concatenate(keys), np.concatenate(owners)
+    for nodes, grams in _stored(batches, chosen):
+        parts = [keys_of(found) for found in _arrays(grams)]
+        parts = [np.concatenate([np.empty(0, np.uint64), *part]) for part in parts]
+        key = np.concatenate([np.empty(0, np.uint64), *parts])
+        owner = np.repeat(nodes.view(np.uint64), [len(part) for part in parts])
         order = np.lexsort((owner, key))
         key, owner = key[order], owner[order]
         lead = _leaders(key)
-        tied = np.unique(np.stack([owner, owner[lead]], 1)[lead != np.arange(len(lead))], axis=0)
-        tie = mix(tied[:, 0] * np.uint64(3) + mix(tied[:, 1]))
         first = lead == np.arange(len(lead))
+        tied = np.unique(np.stack([owner, owner[lead]], 1)[~first], axis=0)
+        tie = mix(tied[:, 0] * np.uint64(3) + mix(tied[:, 1]))
         key = np.concatenate([key[first], tie, tie])
         owner = np.concatenate([owner[first], tied[:, 0], tied[:, 1]])
         order = np.argsort(key, kind="stable")
@@ -187,36 +203,35 @@ def _bitmap(nodes: DataFrame):
     return nodes.sparkSession.sparkContext.broadcast(bits)
 
 
-def _is_in(bits: np.ndarray, node: np.uint64) -> bool:
-    bit = int(node) % FILTER_BITS
-    return bool(bits[bit // 32768 + 1, bit % 32768 // 8] >> (bit % 8) & 1)
+def _is_in(bits: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    bit = (nodes % np.uint64(FILTER_BITS)).astype(np.int64)
+    return (bits[bit // 32768 + 1, bit % 32768 // 8] >> (bit % 8) & 1).astype(bool)
 
 
-def _split_large(texts: DataFrame, groups: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
+def _split_large(grams: DataFrame, groups: DataFrame, percent: int, buckets: int) -> DataFrame:
     """Group the members of groups larger than a block once more, by their rarest n-grams."""
     large = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") > BLOCK)
     crowded = store(groups.join(large, "component", "left_semi").select("node"), "crowded-sets")
     chosen = _bitmap(crowded)
-    counted = (texts.mapInArrow(lambda b: _count_cells(b, width, chosen), PACKED)
+    counted = (grams.mapInArrow(lambda b: _count_cells(b, chosen), PACKED)
                .groupBy("bucket").applyInArrow(_cell_levels, PACKED))
     levels = np.zeros(CELLS, np.uint8)
     for row in counted.collect():
         levels[row.bucket * _PAGE:(row.bucket + 1) * _PAGE] = np.frombuffer(row.payload, np.uint8)
-    shared = texts.sparkSession.sparkContext.broadcast(levels)
-    again = _group(texts, width, buckets, lambda found: [_rarest(found, shared.value, percent)], chosen)
+    shared = grams.sparkSession.sparkContext.broadcast(levels)
+    again = _group(grams, buckets, lambda found: [_rarest(found, shared.value, percent)], chosen)
     again = again.join(crowded, "node", "left_semi").select("node", F.col("component").alias("closer"))
     split = groups.join(large, "component", "left").join(again, "node", "left")
     return store(split.select("node", F.when(F.col("size").isNull(), F.col("component")).otherwise(
         F.xxhash64("component", F.coalesce("closer", "node"))).alias("component")), "set-groups")
 
 
-def _count_cells(batches: Iterator[pa.RecordBatch], width: int, chosen) -> Iterator[pa.RecordBatch]:
+def _count_cells(batches: Iterator[pa.RecordBatch], chosen) -> Iterator[pa.RecordBatch]:
     """How many n-grams of chosen sets fall into each of a fixed number of cells."""
     times = np.zeros(CELLS, np.int64)
-    for batch in batches:
-        for found in _sets(text_array(batch.column(0)), width):
-            if len(found) and _is_in(chosen.value, _set_key(found)):
-                np.add.at(times, _cells(found), 1)
+    for _, grams in _stored(batches, chosen):
+        for found in _arrays(grams):
+            np.add.at(times, _cells(found), 1)
     pages = [(i, times[i * _PAGE:(i + 1) * _PAGE]) for i in range(CELLS // _PAGE)]
     pages = [(i, page.astype(np.uint32).tobytes()) for i, page in pages if page.any()]
     yield _pages(pages)
@@ -246,61 +261,128 @@ def _rarest(found: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
     return mix(found[order[:len(found) - -(-percent * len(found) // 100) + 1]])
 
 
-def _open_groups(base: DataFrame, groups: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
+def _open_groups(grams: DataFrame, groups: DataFrame, percent: int, buckets: int) -> DataFrame:
     """Verified links (node_a, node_b) that connect the same sets as all links do."""
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     blocks = groups.join(sizes, "component").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
     blocks = store(blocks.select("node", "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias(
         "block")), "set-blocks")
     shared = _bitmap(blocks)
-    members = base.select("text").mapInArrow(lambda b: _members(b, width, shared), "node long, length int, grams binary")
-    units = (members.dropDuplicates(["node"]).join(blocks, "node")
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("node", "length", "grams", "component", "block", F.least("block", "other").alias("low"),
-                     F.greatest("block", "other").alias("high"))
-             .withColumn("task", F.pmod(F.xxhash64("component", "low", "high"), F.lit(buckets))))
-    return units.groupBy("task").applyInArrow(lambda t: _links(t, percent), "node_a long, node_b long")
-
-
-def _members(batches: Iterator[pa.RecordBatch], width: int, wanted) -> Iterator[pa.RecordBatch]:
-    """Whole sets of documents that are in a group, by a bitmap that may let a few others through."""
-    for batch in batches:
-        rows, seen = [], set()
-        for found in _sets(text_array(batch.column(0)), width):
-            if not len(found):
-                continue
-            key = _set_key(found)
-            if key not in seen and _is_in(wanted.value, key):
-                seen.add(key)
-                rows.append((int(key.astype(np.int64)), len(found), found.tobytes()))
-        node, size, grams = zip(*rows, strict=True) if rows else ((), (), ())
-        yield pa.record_batch([pa.array(node, pa.int64()), pa.array(size, pa.int32()), pa.array(grams, pa.binary())],
-                              ["node", "length", "grams"])
+    members = store(grams.mapInArrow(lambda b: _members(b, shared), grams.schema).dropDuplicates(["node"])
+                    .join(blocks, "node"), "group-members")
+    alone = F.lit(0).alias("part")
+    links = store(_compare(members.select("component", "block", alone, "node", "grams", alone.alias("side")),
+                           percent, buckets), "block-links")
+    large = members.filter("blocks > 1")
+    if large.isEmpty():
+        return links.select("node_a", "node_b")
+
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    hosts = large.select("component", "block", alone, "node", "grams", alone.alias("side"))
+    envoys = (links.filter(F.col("block") < ENVOYS).groupBy("component", "block", "node_b").count()
+              .groupBy("component", "block").agg(F.max_by("node_b", F.struct("count", "node_b")).alias("node")))
+    guests = large.join(envoys.select("node"), "node", "left_semi").select(
+        "component", every_block, alone, "node", "grams", F.lit(1).alias("side"))
+    links = store(links.unionByName(_compare(hosts.unionByName(guests), percent, buckets)), "envoy-links")
+
+    visits = store(_visits(large, links, percent), "visits")
+    parts = visits.groupBy("component", "block").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+    guests = visits.join(parts, ["component", "block"]).select(
+        "component", "block", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), "node", "grams",
+        F.lit(1).alias("side"))
+    hosts = hosts.drop("part").join(parts, ["component", "block"]).select(
+        "component", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "node", "grams", "side")
+    return links.unionByName(_compare(hosts.unionByName(guests), percent, buckets)).select("node_a", "node_b")
+
+
+def _visits(large: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """(component, block, node, grams): the blocks that may hold a partner of a set outside its group's largest class."""
+    classes = connected_components(links.select("node_a", "node_b")).withColumnRenamed("component", "class")
+    placed = store(large.select("node", "component").join(classes, "node", "left").select(
+        "node", "component", F.coalesce("class", "node").alias("class")), "set-classes")
+    largest = placed.groupBy("component", "class").count().groupBy("component").agg(
+        F.max_by("class", F.struct("count", "class")).alias("largest"))
+    outside = placed.join(largest, "component").filter("class != largest").select("node")
+    outside = store(large.join(outside, "node", "left_semi"), "outside-sets")
+    unions = large.groupBy("component", "block").applyInArrow(_union, "component long, block int, grams binary")
+    homes = outside.select("component", F.col("block").alias("home")).distinct()
+    part = F.floor(F.col("block") / UNIONS_AT_ONCE).cast("int").alias("part")
+    known = unions.join(homes, "component").filter("block != home").select(
+        "component", "home", part, "block", F.lit(None).cast("long").alias("node"), "grams")
+    asking = outside.select("component", F.col("block").alias("home"), F.explode(F.sequence(
+        F.lit(0), F.floor((F.col("blocks") - 1) / UNIONS_AT_ONCE).cast("int"))).alias("part"),
+        F.lit(None).cast("int").alias("block"), "node", "grams")
+    return known.unionByName(asking).groupBy("component", "home", "part").applyInArrow(
+        lambda t: _qualify(t, percent), "component long, block int, node long, grams binary")
+
+
+def _union(table: pa.Table) -> pa.Table:
+    """The n-grams of a block as a bitmap with at least eight bits for each; chance hits only raise a bound."""
+    held = np.unique(np.concatenate(list(_arrays(table.column("grams").combine_chunks()))))
+    bits = np.zeros(1 << max(10, (8 * len(held)).bit_length()), bool)
+    bits[_places(held, len(bits))] = True
+    return pa.table({"component": table.column("component")[:1], "block": table.column("block")[:1],
+                     "grams": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+
+def _places(found: np.ndarray, bits: int) -> np.ndarray:
+    return (found & np.uint64(bits - 1)).astype(np.int64)
+
+
+def _qualify(table: pa.Table, percent: int) -> pa.Table:
+    """Sets with each block whose union holds the share of their n-grams that a partner there must have."""
+    asks = table.column("node").is_valid()
+    sets, unions = table.filter(asks), table.filter(table.column("node").is_null())
+    found = list(_arrays(sets.column("grams").combine_chunks()))
+    places, blocks = [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+    for block, union in zip(unions.column("block").to_pylist(), unions.column("grams"), strict=True):
+        bits = np.unpackbits(np.frombuffer(union.as_buffer(), np.uint8))
+        fits = [i for i, grams in enumerate(found)
+                if 100 * int(bits[_places(grams, len(bits))].sum(dtype=np.int64)) >= percent * len(grams)]
+        places.append(np.array(fits, np.int64))
+        blocks.append(np.full(len(fits), block, np.int32))
+    opened = sets.take(pa.array(np.concatenate(places)))
+    return pa.table({"component": opened.column("component"), "block": np.concatenate(blocks),
+                     "node": opened.column("node"), "grams": opened.column("grams")})
+
+
+def _members(batches: Iterator[pa.RecordBatch], wanted) -> Iterator[pa.RecordBatch]:
+    """Sets that are in a group, by a bitmap that may let a few others through."""
+    for node, grams in _stored(batches, wanted):
+        yield pa.record_batch([pa.array(node), grams], ["node", "grams"])
+
+
+def _compare(units: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """Links within units (component, block, part); where a unit has two sides, only links between them."""
+    task = F.pmod(F.xxhash64("component", "block", "part"), F.lit(buckets)).alias("task")
+    return units.select("*", task).groupBy("task").applyInArrow(
+        lambda t: _links(t, percent), "component long, block int, node_a long, node_b long")
 
 
 def _links(table: pa.Table, percent: int) -> pa.Table:
-    """Links within the units (component, low, high) of one task, as few as connect all linked sets."""
-    unit = np.stack([table.column(c).to_numpy().astype(np.int64) for c in ("component", "low", "high")], 1)
+    """Links within the units of one task, as few as connect all linked sets."""
+    unit = np.stack([table.column(c).to_numpy().astype(np.int64) for c in ("component", "block", "part")], 1)
     order = np.lexsort(unit.T)
-    unit, node = unit[order], table.column("node").to_numpy()[order]
-    block, size = table.column("block").to_numpy()[order], table.column("length").to_numpy()[order].astype(np.int64)
-    grams = table.column("grams").combine_chunks()
+    unit, node, side = unit[order], table.column("node").to_numpy()[order], table.column("side").to_numpy()[order]
+    grams = table.column("grams")
     starts = np.concatenate(([0], np.flatnonzero((unit[1:] != unit[:-1]).any(1)) + 1, [len(unit)])).tolist()
-    found_a, found_b = [], []
+    moved, to = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for first, end in zip(starts, starts[1:], strict=False):
         if end - first < 2:
             continue
         sets = [np.frombuffer(grams[i].as_buffer(), np.uint64) for i in order[first:end].tolist()]
-        label = _connect(sets, size[first:end], block[first:end] if unit[first, 1] != unit[first, 2] else None, percent)
-        moved = np.flatnonzero(label != np.arange(end - first))
-        found_a.append(node[first:end][moved])
-        found_b.append(node[first:end][label[moved]])
-    empty = np.empty(0, np.int64)
-    return pa.table({"node_a": np.concatenate([empty, *found_a]), "node_b": np.concatenate([empty, *found_b])})
-
-
-def _connect(sets: list[np.ndarray], size: np.ndarray, block: np.ndarray | None, percent: int) -> np.ndarray:
-    """The first member that links reach from each; ``block``: only links between different blocks count."""
+        label = _connect(sets, np.array([len(found) for found in sets]), side[first:end] if side[first:end].any() else None,
+                         percent)
+        places = np.flatnonzero(label != np.arange(end - first))
+        moved.append(first + places)
+        to.append(first + label[places])
+    moved, to = np.concatenate(moved), np.concatenate(to)
+    return pa.table({"component": unit[moved, 0], "block": unit[moved, 1].astype(np.int32), "node_a": node[moved],
+                     "node_b": node[to]})
+
+
+def _connect(sets: list[np.ndarray], size: np.ndarray, side: np.ndarray | None, percent: int) -> np.ndarray:
+    """The first member that links reach from each; ``side``: only links between different sides count."""
     member = np.repeat(np.arange(len(sets)), size)
     union, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     common = held[column] > 1
@@ -321,8 +403,8 @@ def _connect(sets: list[np.ndarray], size: np.ndarray, block: np.ndarray | None,
         both += matrix @ matrix.T
     both = both.astype(np.int64)
     linked = 100 * both >= percent * (size[:, None] + size[None, :] - both)
-    if block is not None:
-        linked &= block[:, None] != block[None, :]
+    if side is not None:
+        linked &= side[:, None] != side[None, :]
     np.fill_diagonal(linked, True)
     while True:
         least = np.where(linked, label[None, :], len(sets)).min(1)

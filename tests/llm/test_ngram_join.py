@@ -61,5 +61,19 @@ def test_group_larger_than_a_block_and_repeated_and_null_ids(spark, monkeypatch)
     assert [c for i, _, c in got if i is None] == [None]
 
 
+def test_chain_over_many_blocks(spark, monkeypatch):
+    """Texts made up for the test: each changes one word of the one before, so only neighbours link."""
+    monkeypatch.setattr("leadledger.llm.ngram_join.BLOCK", 5)
+    monkeypatch.setattr("leadledger.llm.ngram_join.UNIONS_AT_ONCE", 3)
+    rng, text, rows = random.Random(11), [f"w{i}" for i in range(70)], []
+    for i in range(60):
+        text[rng.randrange(70)] = f"new{i}" if i % 20 else " ".join(f"break{i}-{k}" for k in range(12))
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], SCHEMA)
+    got = {r[0]: (r[1], r[2]) for r in near_duplicates(docs, width=4, percent=85).collect()}
+    assert got == expected(rows, 4, 85)
+    assert len({component for _, component in got.values()}) < 30
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []

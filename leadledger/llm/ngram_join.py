@@ -146,10 +146,14 @@ def _part_keys(found: np.ndarray, percent: int) -> Iterator[np.ndarray]:
 
 
 def _group(grams: DataFrame, buckets: int, keys_of, chosen=None) -> DataFrame:
-    """Connected components (node, component) of sets that have a key of ``keys_of`` in common."""
-    return connected_components(
+    """Connected components (node, component) of sets that have a key of ``keys_of`` in common.
+
+    The links are stored first: a task that both finds and contracts them would
+    keep two Python workers.
+    """
+    return connected_components(store(
         grams.mapInArrow(lambda b: _keyed(b, buckets, keys_of, chosen), PACKED)
-        .groupBy("bucket").applyInArrow(_same_key, "node_a long, node_b long"))
+        .groupBy("bucket").applyInArrow(_same_key, "node_a long, node_b long"), "shared-keys"))
 
 
 def _keyed(batches: Iterator[pa.RecordBatch], buckets: int, keys_of, chosen) -> Iterator[pa.RecordBatch]:
@@ -267,15 +271,14 @@ def _open_groups(grams: DataFrame, groups: DataFrame, percent: int, buckets: int
     blocks = groups.join(sizes, "component").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
     blocks = store(blocks.select("node", "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias(
         "block")), "set-blocks")
-    shared = _bitmap(blocks)
-    members = store(grams.mapInArrow(lambda b: _members(b, shared), grams.schema).dropDuplicates(["node"])
-                    .join(blocks, "node"), "group-members")
+    members = _members(grams, blocks)
     alone = F.lit(0).alias("part")
     links = store(_compare(members.select("component", "block", alone, "node", "grams", alone.alias("side")),
                            percent, buckets), "block-links")
-    large = members.filter("blocks > 1")
-    if large.isEmpty():
+    crowded = blocks.filter("blocks > 1")
+    if crowded.isEmpty():
         return links.select("node_a", "node_b")
+    large = store(_members(grams, crowded), "crowded-members")
 
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     hosts = large.select("component", "block", alone, "node", "grams", alone.alias("side"))
@@ -292,7 +295,8 @@ def _open_groups(grams: DataFrame, groups: DataFrame, percent: int, buckets: int
         F.lit(1).alias("side"))
     hosts = hosts.drop("part").join(parts, ["component", "block"]).select(
         "component", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "node", "grams", "side")
-    return links.unionByName(_compare(hosts.unionByName(guests), percent, buckets)).select("node_a", "node_b")
+    found = store(_compare(hosts.unionByName(guests), percent, buckets), "visit-links")
+    return links.unionByName(found).select("node_a", "node_b")
 
 
 def _visits(large: DataFrame, links: DataFrame, percent: int) -> DataFrame:
@@ -346,10 +350,15 @@ def _qualify(table: pa.Table, percent: int) -> pa.Table:
                      "node": opened.column("node"), "grams": opened.column("grams")})
 
 
-def _members(batches: Iterator[pa.RecordBatch], wanted) -> Iterator[pa.RecordBatch]:
-    """Sets that are in a group, by a bitmap that may let a few others through."""
-    for node, grams in _stored(batches, wanted):
-        yield pa.record_batch([pa.array(node), grams], ["node", "grams"])
+def _members(grams: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``blocks`` with the n-grams of each set; a bitmap keeps most other sets out of the shuffle."""
+    wanted = _bitmap(blocks)
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node, found in _stored(batches, wanted):
+            yield pa.record_batch([pa.array(node), found], ["node", "grams"])
+
+    return grams.mapInArrow(chosen, grams.schema).dropDuplicates(["node"]).join(blocks, "node")
 
 
 def _compare(units: DataFrame, percent: int, buckets: int) -> DataFrame:

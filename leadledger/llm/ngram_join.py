@@ -232,13 +232,14 @@ def _split_large(grams: DataFrame, groups: DataFrame, percent: int, buckets: int
 
 def _count_cells(batches: Iterator[pa.RecordBatch], chosen) -> Iterator[pa.RecordBatch]:
     """How many n-grams of chosen sets fall into each of a fixed number of cells."""
-    times = np.zeros(CELLS, np.int64)
+    times = np.zeros(CELLS, np.uint32)
     for _, grams in _stored(batches, chosen):
         for found in _arrays(grams):
             np.add.at(times, _cells(found), 1)
-    pages = [(i, times[i * _PAGE:(i + 1) * _PAGE]) for i in range(CELLS // _PAGE)]
-    pages = [(i, page.astype(np.uint32).tobytes()) for i, page in pages if page.any()]
-    yield _pages(pages)
+    for i in range(CELLS // _PAGE):
+        page = times[i * _PAGE:(i + 1) * _PAGE]
+        if page.any():
+            yield _pages([(i, page.tobytes())])
 
 
 def _pages(pages: list[tuple[int, bytes]]) -> pa.RecordBatch:

@@ -34,7 +34,7 @@ def text_measures(text: Column) -> Column:
     @F.arrow_udf(", ".join(f"{name} long" for name in MEASURES))
     def measure(column: pa.Array) -> pa.Array:
         texts = text_array(column)
-        parts = [_measure(texts.slice(low, high - low)) for low, high in text_slices(texts)]
+        parts = [_measure(texts.slice(low, high - low)) for low, high in text_slices(texts, 1 << 18)]
         columns = np.concatenate([np.empty((len(MEASURES), 0), np.int64), *parts], 1)
         return pa.StructArray.from_arrays([pa.array(c) for c in columns], list(MEASURES))
 

@@ -28,6 +28,9 @@ LEAD_ACTION_TYPES = ("offsite_conversion.fb_pixel_lead", "lead", "onsite_web_lea
 # Identifier and name fields that must arrive as JSON strings.
 STRING_FIELDS = ("campaign_id", "campaign_name", "adset_id", "adset_name", "ad_id", "ad_name")
 
+# Every field that typing reads.
+FIELDS = (*STRING_FIELDS, "date_start", "spend", "impressions", "clicks", "actions")
+
 SPEND_LIMIT = "100000000"
 _NUMERIC = "({t} IN ('BIGINT','INT','SMALLINT','TINYINT','DOUBLE','FLOAT') OR {t} LIKE 'DECIMAL%')"
 # \z, not $, which would let a final line feed through
@@ -56,71 +59,79 @@ def is_numeric(type_sql: str) -> str:
     return _NUMERIC.format(t=type_sql)
 
 
+def field_path(name: str) -> str:
+    """Path of a top-level field, whose name may hold dots."""
+    return f'$["{name}"]'
+
+
 def string_field(name: str) -> tuple[str, str]:
     """(ok, value) expressions for a required JSON string field."""
-    ok = f"coalesce({vtype('$.' + name)} = 'STRING', false)"
-    return ok, f"try_variant_get(_v, '$.{name}', 'string')"
+    ok = f"coalesce({vtype(field_path(name))} = 'STRING', false)"
+    return ok, f"try_variant_get(_v, '{field_path(name)}', 'string')"
 
 
-def date_field() -> tuple[str, str]:
-    s = "try_variant_get(_v, '$.date_start', 'string')"
-    ok = (f"coalesce({vtype('$.date_start')} = 'STRING' AND {s} rlike '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\\\z' "
+def date_field(name: str) -> tuple[str, str]:
+    s = f"try_variant_get(_v, '{field_path(name)}', 'string')"
+    ok = (f"coalesce({vtype(field_path(name))} = 'STRING' AND {s} rlike '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\\\z' "
           f"AND try_to_date({s}, 'yyyy-MM-dd') IS NOT NULL, false)")
     return ok, f"try_to_date({s}, 'yyyy-MM-dd')"
 
 
-def spend_field() -> tuple[str, str]:
-    t = vtype("$.spend")
-    s = "try_variant_get(_v, '$.spend', 'string')"
+def spend_field(name: str) -> tuple[str, str]:
+    path = field_path(name)
+    t = vtype(path)
+    s = f"try_variant_get(_v, '{path}', 'string')"
     raw = (f"CASE WHEN {t} = 'STRING' THEN CASE WHEN {s} rlike {_PLAIN_DECIMAL} "
            f"THEN try_cast({s} AS decimal(38,18)) END "
-           f"WHEN {is_numeric(t)} THEN try_variant_get(_v, '$.spend', 'decimal(38,18)') END")
+           f"WHEN {is_numeric(t)} THEN try_variant_get(_v, '{path}', 'decimal(38,18)') END")
     ok = f"coalesce(({raw}) >= 0 AND round(({raw}), 4) < {SPEND_LIMIT}, false)"
     return ok, f"try_cast(round(({raw}), 4) AS decimal(12,4))"
 
 
 def count_field(name: str) -> tuple[str, str]:
-    t = vtype("$." + name)
-    s = f"try_variant_get(_v, '$.{name}', 'string')"
+    path = field_path(name)
+    t = vtype(path)
+    s = f"try_variant_get(_v, '{path}', 'string')"
     raw = (f"CASE WHEN {t} = 'STRING' THEN CASE WHEN {s} rlike {_SIGNED_DIGITS} "
            f"THEN try_cast({s} AS bigint) END "
-           f"WHEN {is_numeric(t)} THEN try_variant_get(_v, '$.{name}', 'bigint') END")
+           f"WHEN {is_numeric(t)} THEN try_variant_get(_v, '{path}', 'bigint') END")
     ok = f"coalesce(({raw}) >= 0, false)"
     return ok, f"({raw})"
 
 
-def action_entries() -> str:
-    """Object elements of ``actions`` as structs (typ, val); val null when invalid."""
+def action_entries(name: str) -> str:
+    """Object elements of the list of actions as structs (typ, val); val null when invalid."""
     vt = "schema_of_variant(variant_get(e, '$.value'))"
     sv = "try_variant_get(e, '$.value', 'string')"
     val = (f"CASE WHEN {vt} IS NULL THEN cast(0 AS bigint) "
            f"WHEN {vt} = 'STRING' THEN CASE WHEN {sv} rlike {_SIGNED_DIGITS} THEN try_cast({sv} AS bigint) END "
            f"WHEN {is_numeric(vt)} THEN try_variant_get(e, '$.value', 'bigint') END")
-    return ("transform(filter(try_variant_get(_v, '$.actions', 'array<variant>'), "
+    return (f"transform(filter(try_variant_get(_v, '{field_path(name)}', 'array<variant>'), "
             "e -> schema_of_variant(e) LIKE 'OBJECT%'), "
             f"e -> named_struct('typ', try_variant_get(e, '$.action_type', 'string'), 'val', {val}))")
 
 
-def leads_from_entries(entries: str) -> str:
+def leads_from_entries(entries: str, lead_types: tuple[str, ...]) -> str:
     picks = ", ".join(
-        f"try_element_at(filter({entries}, x -> x.typ = '{t}'), -1).val" for t in LEAD_ACTION_TYPES)
+        f"try_element_at(filter({entries}, x -> x.typ = '{t}'), -1).val" for t in lead_types)
     return f"coalesce({picks}, cast(0 AS bigint))"
 
 
-def leads_field() -> tuple[str, str, str]:
+def leads_field(name: str, lead_types: tuple[str, ...] = LEAD_ACTION_TYPES) -> tuple[str, str, str]:
     """(actions_ok, leads_ok, leads_value) expressions.
 
     A non-list ``actions`` value is read as a scalar lead count: a number is
     truncated, a digit string parsed, anything else counts 0.
     """
-    t = vtype("$.actions")
+    path = field_path(name)
+    t = vtype(path)
     entries = "_acts"
-    s = "try_variant_get(_v, '$.actions', 'string')"
+    s = f"try_variant_get(_v, '{path}', 'string')"
     scalar = (f"CASE WHEN {t} = 'STRING' THEN coalesce(CASE WHEN {s} rlike {_SIGNED_DIGITS} "
               f"THEN try_cast({s} AS bigint) END, cast(0 AS bigint)) "
-              f"WHEN {is_numeric(t)} THEN coalesce(try_variant_get(_v, '$.actions', 'bigint'), cast(0 AS bigint)) "
+              f"WHEN {is_numeric(t)} THEN coalesce(try_variant_get(_v, '{path}', 'bigint'), cast(0 AS bigint)) "
               f"ELSE cast(0 AS bigint) END")
     actions_ok = f"NOT coalesce(exists({entries}, x -> x.val IS NULL), false)"
-    raw = f"CASE WHEN {t} LIKE 'ARRAY%' THEN {leads_from_entries(entries)} ELSE {scalar} END"
+    raw = f"CASE WHEN {t} LIKE 'ARRAY%' THEN {leads_from_entries(entries, lead_types)} ELSE {scalar} END"
     leads_ok = f"coalesce(({raw}) >= 0 AND ({raw}) <= 2147483647, false)"
     return actions_ok, leads_ok, f"({raw})"

@@ -7,6 +7,7 @@ test) and unpivot the counts to one row per test.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,13 +35,13 @@ def _failures(tests: dict[str, Column]) -> list[Column]:
     return [F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in tests.items()]
 
 
-def _staging_tests() -> dict[str, Column]:
+def _staging_tests(platforms: Iterable[str] = PLATFORMS) -> dict[str, Column]:
     return {
         "not_null_campaign_id": F.col("campaign_id").isNull(),
         "not_null_date": F.col("date").isNull(),
         "not_null_platform": F.col("platform").isNull(),
         "not_null_spend": F.col("spend").isNull(),
-        "accepted_platform": ~F.col("platform").isin(*PLATFORMS),
+        "accepted_platform": ~F.col("platform").isin(*platforms),
         "spend_non_negative": F.col("spend") < 0,
         "leads_non_negative": F.col("leads") < 0,
         "clicks_leq_impressions": (F.col("clicks") > F.col("impressions")) & (F.col("impressions") != 0),
@@ -53,13 +54,13 @@ def staging_checks(staged: DataFrame) -> DataFrame:
     return _suite("stage_ads", staged.agg(*_failures(tests)), list(tests))
 
 
-def _fact_tests() -> dict[str, Column]:
+def _fact_tests(platforms: Iterable[str] = PLATFORMS) -> dict[str, Column]:
     return {
         "not_null_date": F.col("date").isNull(),
         "not_null_platform": F.col("platform").isNull(),
         "not_null_campaign_id": F.col("campaign_id").isNull(),
         "not_null_spend": F.col("spend").isNull(),
-        "accepted_platform": ~F.col("platform").isin(*PLATFORMS),
+        "accepted_platform": ~F.col("platform").isin(*platforms),
         "accepted_office": ~F.col("office").isin(*OFFICES, UNKNOWN_OFFICE),
         "spend_non_negative": F.col("spend") < 0,
         "leads_non_negative": F.col("leads") < 0,
@@ -81,7 +82,8 @@ def fact_checks(fact: DataFrame, as_of: dt.datetime, recency_hours: int = 25) ->
         _suite("fct_ad_spend", dup_keys, ["unique_grain"]))
 
 
-def batch_checks(staged: DataFrame, brought: DataFrame, verdicts: DataFrame) -> DataFrame:
+def batch_checks(staged: DataFrame, brought: DataFrame, verdicts: DataFrame,
+                 platforms: Iterable[str] = PLATFORMS) -> DataFrame:
     """The staging tests of every batch, and the fact tests of the rows that accepted ones bring to the merge.
 
     ``staged`` holds the valid lines of all batches, ``brought`` the fact rows
@@ -90,7 +92,7 @@ def batch_checks(staged: DataFrame, brought: DataFrame, verdicts: DataFrame) ->
     """
     keys = ("run_id", "raw_key", "platform")
     batches = verdicts.select(*keys, "accepted")
-    tests, fact_tests = _staging_tests(), _fact_tests()
+    tests, fact_tests = _staging_tests(platforms), _fact_tests(platforms)
     of_lines = batches.join(staged.groupBy("raw_key").agg(*_failures(tests)), "raw_key", "left").fillna(0, list(tests))
     repeated = (brought.groupBy("raw_key", *FACT_KEY).count().groupBy("raw_key")
                 .agg(F.count_if(F.col("count") > 1).alias("unique_grain")))

@@ -8,10 +8,13 @@ impressions.  One bad line rejects the whole batch.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions import insight_fields as fields
+from leadledger.functions.platform_spec import OWN_NAMES, PlatformSpec
 
 LINE_KEY = ["raw_key", "line_no"]
 MALFORMED = "malformed"
@@ -34,23 +37,24 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
-def type_lines(raw: DataFrame) -> DataFrame:
-    """Type every line (narrow, no shuffle) and list the rules it breaks.
+def type_lines(raw: DataFrame, spec: PlatformSpec = OWN_NAMES) -> DataFrame:
+    """Type every line (narrow, no shuffle) and list the rules it breaks, by the names that ``spec`` gives its fields.
 
     Keeps the lineage columns and ``payload``; the typed columns follow the
     staging names (``adset_*`` becomes ``ad_set_*``, ``date_start`` becomes
     ``date``).  Non-object payloads get ``errors = ['malformed']``.
     """
     parsed = raw.withColumn("_v", F.expr(fields.parsed_object("payload"))).withColumn("_obj", F.col("_v").isNotNull())
-    checks: dict[str, tuple[str, str]] = {name: fields.string_field(name) for name in fields.STRING_FIELDS}
-    checks["date_start"] = fields.date_field()
-    checks["spend"] = fields.spend_field()
-    checks["impressions"] = fields.count_field("impressions")
-    checks["clicks"] = fields.count_field("clicks")
-    actions_ok, leads_ok, leads_value = fields.leads_field()
+    named = spec.fields
+    checks: dict[str, tuple[str, str]] = {name: fields.string_field(named[name]) for name in fields.STRING_FIELDS}
+    checks["date_start"] = fields.date_field(named["date_start"])
+    checks["spend"] = fields.spend_field(named["spend"])
+    checks["impressions"] = fields.count_field(named["impressions"])
+    checks["clicks"] = fields.count_field(named["clicks"])
+    actions_ok, leads_ok, leads_value = fields.leads_field(named["actions"], spec.lead_types)
 
     typed = parsed.withColumn(
-        "_acts", F.when(F.col("_obj"), F.expr(fields.action_entries())))
+        "_acts", F.when(F.col("_obj"), F.expr(fields.action_entries(named["actions"]))))
     ok_cols = {name: F.col("_obj") & F.expr(ok) for name, (ok, _) in checks.items()}
     ok_cols["actions"] = F.col("_obj") & F.expr(actions_ok)
     ok_cols["leads"] = F.col("_obj") & F.expr(actions_ok) & F.expr(leads_ok)
@@ -70,11 +74,10 @@ def type_lines(raw: DataFrame) -> DataFrame:
 
     rename = {"adset_id": "ad_set_id", "adset_name": "ad_set_name"}
     out_fields = [value(name, checks[name][1]).alias(rename.get(name, name)) for name in fields.STRING_FIELDS]
-    error_names = sorted(ok_cols)  # code-point order of the reported names
     rule_errors = F.array_compact(F.array(*[
-        F.when(F.col(f"_bad_{name}"), F.lit(name)) for name in error_names]))
+        F.when(F.col(f"_bad_{name}"), F.lit(named.get(name, name))) for name in ok_cols]))
     errors = F.when(F.col("_obj"), F.array_sort(rule_errors)).otherwise(F.array(F.lit(MALFORMED)))
-    return typed.select(
+    lines = typed.select(
         "raw_key", "line_no", "run_id", "platform", "account_id", "landed_at", "payload",
         *out_fields,
         value("date_start", checks["date_start"][1]).alias("date"),
@@ -84,6 +87,18 @@ def type_lines(raw: DataFrame) -> DataFrame:
         value("leads", leads_value, "int").alias("leads"),
         errors.alias("errors"),
     )
+    return _apply_rules(lines, spec) if spec.rules else lines
+
+
+def _apply_rules(lines: DataFrame, spec: PlatformSpec) -> DataFrame:
+    """Empty the fields that break a rule of ``spec`` and add their names to the errors."""
+    broken = F.array_compact(F.array(*[
+        F.when(~F.coalesce(F.expr(rule), F.lit(True)), F.lit(spec.fields[name])) for name, rule in spec.rules.items()]))
+    columns = {"adset_id": "ad_set_id", "adset_name": "ad_set_name", "date_start": "date", "actions": "leads"}
+    emptied = {columns.get(name, name): F.when(~F.array_contains("_broken", spec.fields[name]), F.col(columns.get(name, name)))
+               for name in spec.rules}
+    return lines.withColumn("_broken", broken).withColumns(
+        emptied | {"errors": F.array_sort(F.array_union("errors", "_broken"))}).drop("_broken")
 
 
 def validate_insights(raw: DataFrame) -> DataFrame:
@@ -96,6 +111,20 @@ def validate_insights(raw: DataFrame) -> DataFrame:
     return type_lines(distinct_lines(raw)).select(*VALIDATED_COLUMNS)
 
 
+def load_platform_reports(raw: DataFrame, specs: Mapping[str, PlatformSpec]) -> DataFrame:
+    """``validate_insights`` for lines whose platforms name their fields as ``specs`` says.
+
+    A platform without a spec uses the names of ``fields.FIELDS``.  Each spec
+    reads its own platform's lines, which the raw zone keeps in folders of their own.
+    """
+    others = raw.filter(F.col("platform").isNull() | ~F.col("platform").isin(*specs)) if specs else raw
+    out = validate_insights(others)
+    for platform, spec in specs.items():
+        lines = distinct_lines(raw.filter(F.col("platform") == platform))
+        out = out.unionByName(type_lines(lines, spec).select(*VALIDATED_COLUMNS))
+    return out
+
+
 def is_valid(errors_col: str = "errors"):
     return F.size(F.col(errors_col)) == 0
 
@@ -121,6 +150,13 @@ def accepted_lines(validated: DataFrame, verdicts: DataFrame) -> DataFrame:
     return validated.join(keep, "raw_key", "left_semi")
 
 
+def with_payloads(validated: DataFrame, raw: DataFrame) -> DataFrame:
+    """The invalid rows of ``validated`` with their payloads from ``raw``, as ``quarantine_invalid_rows`` has them."""
+    bad = validated.filter(~is_valid()).select(*LINE_KEY, "errors")
+    return raw.join(bad, LINE_KEY).dropDuplicates(LINE_KEY).select(
+        "raw_key", "line_no", "run_id", "platform", "landed_at", "payload", "errors")
+
+
 def quarantine_invalid_rows(raw: DataFrame) -> DataFrame:
     """Every invalid line with its payload and reasons, for repair and replay."""
     return (type_lines(distinct_lines(raw)).filter(~is_valid())

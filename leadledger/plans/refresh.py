@@ -3,8 +3,8 @@
 ``refresh_ad_spend`` runs the data path for every batch landed since the
 last run, in landing order: land the lines in the raw zone, validate and gate
 each batch, check the staged rows, merge into the fact, check what each batch
-brings, publish only the touched months and append run-log and quality-log
-rows.  A failed gate holds back its batch alone.  Batches already applied are
+brings, publish only the touched months, append run-log and quality-log
+rows and set invalid lines aside.  A failed gate holds back its batch alone.  Batches already applied are
 remembered with the table, so a rerun or a restart after a stop applies nothing
 twice.
 """
@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.functions.names import PLATFORMS
+from leadledger.functions.platform_spec import PlatformSpec
 from leadledger.operators import history, incremental, quality, runs, staging, validation
 from leadledger.functions.timeutil import ts_literal
 from leadledger.operators.facts import FACT_COLUMNS, FACT_SCHEMA, aggregate_spend
@@ -43,18 +45,22 @@ class RefreshResult:
 
 
 def refresh_ad_spend(spark: SparkSession, lines: DataFrame, table: MonthlyTable, *, raw_root: str,
-                     pull_runs: DataFrame | None = None) -> RefreshResult:
-    """Land ``lines`` and apply every landed batch not yet applied to ``table``, in landing order."""
+                     pull_runs: DataFrame | None = None, specs: Mapping[str, PlatformSpec] | None = None) -> RefreshResult:
+    """Land ``lines`` and apply every landed batch not yet applied to ``table``, in landing order.
+
+    ``specs`` declares platforms beyond the usual ones, or other names and rules for those.
+    """
     ensure_checkpoint_dir(spark)
     raw_zone.land_lines(spark, lines, raw_root)
     zone = raw_zone.read_zone(spark, raw_root)
     # only the folders that hold a new batch are read in full
     new = zone.select("raw_key", *raw_zone.DAY).join(table.applied_batches().select("raw_key"), "raw_key", "left_anti")
-    return apply_landed(spark, raw_zone.of_days(zone, raw_zone.days_of(new)), table, pull_runs=pull_runs)
+    return apply_landed(spark, raw_zone.of_days(zone, raw_zone.days_of(new)), table, pull_runs=pull_runs, specs=specs)
 
 
 def apply_landed(spark: SparkSession, landed: DataFrame, table: MonthlyTable, *,
-                 pull_runs: DataFrame | None = None) -> RefreshResult:
+                 pull_runs: DataFrame | None = None, specs: Mapping[str, PlatformSpec] | None = None,
+                 all_dates: bool = False) -> RefreshResult:
     """Gate, merge, check and publish the batches in ``landed`` that ``table`` has not applied.
 
     ``landed`` holds whole batches (every line of each raw_key).  Each batch is
@@ -62,19 +68,23 @@ def apply_landed(spark: SparkSession, landed: DataFrame, table: MonthlyTable, *,
     puts two campaign names on a key change nothing and hold up no other.  The
     new months, the outcome of every batch and pull and all test results appear
     in one step, so a rerun or a restart after a stop repeats none of them.
+    With ``all_dates`` batches may touch any date, however old.
     """
     ensure_checkpoint_dir(spark)
     fresh = landed.join(table.applied_batches().select("raw_key"), "raw_key", "left_anti")
     # typed once: the gate, the staging checks and the merge all read these rows
-    validated = validation.validate_insights(fresh).checkpoint()
+    specs = specs or {}
+    validated = validation.load_platform_reports(fresh, specs).checkpoint()
     verdicts = validation.batch_verdicts(validated).checkpoint()
     counts = verdicts.agg(F.count_if("accepted").alias("a"), F.count_if(~F.col("accepted")).alias("r")).first()
 
     staged = staging.stage_rows(validated.filter(validation.is_valid()))
     accepted = verdicts.filter("accepted")
     per_batch = incremental.batch_rows(staged.join(accepted.select("raw_key"), "raw_key", "left_semi")).checkpoint()
-    known = accepted.filter(F.col("platform").isin(*PLATFORMS))
-    decided = incremental.decide_batches(table.read(), per_batch, known)
+    platforms = sorted({*PLATFORMS, *specs})
+    known = accepted.filter(F.col("platform").isin(*platforms))
+    lookback = None if all_dates else {platform: spec.lookback_days for platform, spec in specs.items()}
+    decided = incremental.decide_batches(table.read(), per_batch, known, lookback)
     brought = incremental.merge_rows(per_batch, decided).checkpoint()
 
     judged = verdicts.join(decided.select("raw_key", "applied"), "raw_key", "left").withColumn(
@@ -90,7 +100,8 @@ def apply_landed(spark: SparkSession, landed: DataFrame, table: MonthlyTable, *,
     months = table.touched_months(brought.filter("applied"))
     merged = incremental.merge_into(table.read_months(months), brought) if months else None
     table.publish(merged, batches=verdicts.select("raw_key", "run_id", "platform", "landed_at", "accepted"),
-                  run_log=outcomes, quality_log=quality.batch_checks(staged, brought, verdicts))
+                  run_log=outcomes, quality_log=quality.batch_checks(staged, brought, verdicts, platforms),
+                  quarantine=validation.with_payloads(validated, fresh))
     return RefreshResult(counts["a"], counts["r"], bool(months))
 
 

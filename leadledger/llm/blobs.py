@@ -31,6 +31,11 @@ def read_blobs(spark: SparkSession, path: str, kind: int) -> DataFrame:
     return files.select("path", F.col("content").alias("payload"))
 
 
+def write_large_values(table: DataFrame, path: str) -> None:
+    """Parquet files in small row groups: a writer keeps a whole group in memory, and long texts fill it."""
+    table.write.option("parquet.block.size", 16 << 20).parquet(path)
+
+
 class BlobFolder:
     """Files of ``write_blobs`` as seen by a Python worker.
 

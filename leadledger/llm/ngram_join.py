@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadledger.llm.blobs import write_large_values
 from leadledger.llm.words import (PACKED, bucket_count, find_words, mix, pack, row_ranges, text_array, text_slices,
                                   unpack, window_hashes)
 from leadledger.operators.components import connected_components
@@ -54,8 +55,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     base = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     path = scratch_path(spark, "ngram-sets")
-    base.mapInArrow(lambda batches: _describe(batches, width), "id long, n_shingles long, set_key long, grams binary") \
-        .write.parquet(path)
+    write_large_values(base.mapInArrow(
+        lambda batches: _describe(batches, width), "id long, n_shingles long, set_key long, grams binary"), path)
     sets = spark.read.parquet(path)
     buckets = bucket_count(base)
     grams = sets.filter("set_key is not null").select(F.col("set_key").alias("node"), "grams")

@@ -53,14 +53,15 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, tokens) from the files of a folder, tokens as little-endian 32-bit integers.
 
     start counts the ids of all documents before.  The running sum that gives it
-    has one row for each file.
+    has one row of 12 bytes for each file, and every task gets all of it, so that
+    no token is shuffled.
     """
     files = read_blobs(spark, path, 0).withColumn("file", F.regexp_extract("path", r"/bucket=(\d+)/", 1).cast("int"))
     sizes = files.select("file", F.substring("payload", 1, _HEAD.size).alias("head")).mapInArrow(
         _count_tokens, "file int, size long")
     before = F.sum("size").over(Window.orderBy("file")) - F.col("size")
     return (files.select("file", "payload").mapInArrow(_documents, "file int, doc_id long, place long, tokens binary")
-            .join(sizes.select("file", before.alias("before")), "file")
+            .join(F.broadcast(sizes.select("file", before.alias("before"))), "file")
             .select("doc_id", (F.col("before") + F.col("place")).alias("start"), "tokens"))
 
 

@@ -59,6 +59,12 @@ def test_equals_plain_count(spark, count, least, top):
     assert sorted(map(tuple, mine_collocations(docs, least, top).collect())) == plain(rows, least, top)
 
 
+def test_words_that_name_languages(spark):
+    rows = [("de en de vi und en en vi de und", lang, 1, 2) for lang in ("de", "en", None, "vi", "") for _ in range(len(lang or "") + 2)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(map(tuple, mine_collocations(docs, 2).collect())) == plain(rows, 2, 2000)
+
+
 def test_no_texts(spark):
     assert mine_collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert mine_collocations(spark.createDataFrame([(None, None, 1, 2)], SCHEMA)).collect() == []

@@ -141,3 +141,12 @@ def test_text_after_the_object_is_malformed(spark, after):
 
 def test_blanks_around_the_object_are_fine(spark):
     assert typed(spark, " \n" + json.dumps(base_row()) + "\r\n").errors == []
+
+
+def parses(found):
+    """How often the plan of ``found`` parses a payload."""
+    return found._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+
+def test_quarantine_parses_a_line_once(spark):
+    assert parses(validation.quarantine_invalid_rows(lines_df(spark, [base_row()]))) == 1

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from helpers import base_row, lines_df
 from leadledger.operators import facts, history, incremental, staging, validation
-from leadledger.plans import refresh
-from leadledger.sources import versions
+from leadledger.plans import refresh, spend
+from leadledger.sources import raw_zone, versions
 from leadledger.sources.fact_store import MonthlyTable
 from leadledger.streaming import spend_stream
 
@@ -288,3 +288,22 @@ def test_a_closing_line_completes_the_last_batch(spark, scratch):
     spend_stream.start_spend_stream(spark, spark.readStream.schema(new.schema).parquet(source), table,
                                     os.path.join(scratch, "checkpoint")).awaitTermination()
     assert sorted(r.date.day for r in table.read().collect()) == [4, 5]
+
+
+def test_typed_lines_are_stored_as_files(spark, scratch):
+    lines_df(spark, [base_row()]).write.parquet(os.path.join(scratch, "ad_insights.parquet"))
+    assert spend.typed_once(spark, scratch).inputFiles()
+
+
+def test_copies_land_once(spark, scratch):
+    lines = lines_df(spark, [base_row(), base_row()])
+    for _ in range(2):
+        raw_zone.land_lines(spark, lines.unionByName(lines).repartition(3), scratch)
+        assert sorted(r.line_no for r in raw_zone.read_zone(spark, scratch).collect()) == [0, 1]
+
+
+def test_first_refresh_joins_no_batches(spark, scratch):
+    lines, table = lines_df(spark, [base_row()]), MonthlyTable(spark, os.path.join(scratch, "fact"))
+    assert table.not_applied(lines) is lines
+    refresh.refresh_ad_spend(spark, lines, table, raw_root=scratch)
+    assert table.not_applied(lines).isEmpty()

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from helpers import DROP, base_row, lines_df
-from leadledger.operators import validation
+from leadledger.operators import quality, staging, validation
 
 PIXEL = "offsite_conversion.fb_pixel_lead"
 
@@ -150,3 +150,8 @@ def parses(found):
 
 def test_quarantine_parses_a_line_once(spark):
     assert parses(validation.quarantine_invalid_rows(lines_df(spark, [base_row()]))) == 1
+
+
+def test_staging_checks_parse_a_line_once(spark):
+    valid = validation.validate_insights(lines_df(spark, [base_row()])).filter(validation.is_valid())
+    assert parses(quality.staging_checks(staging.stage_rows(valid))) == 1

@@ -307,3 +307,11 @@ def test_first_refresh_joins_no_batches(spark, scratch):
     assert table.not_applied(lines) is lines
     refresh.refresh_ad_spend(spark, lines, table, raw_root=scratch)
     assert table.not_applied(lines).isEmpty()
+
+
+@pytest.mark.parametrize("most_sent", [0, 10])
+def test_copies_land_once_however_many(spark, scratch, monkeypatch, most_sent):
+    monkeypatch.setattr(raw_zone, "MOST_SENT", most_sent)
+    lines = lines_df(spark, [base_row(), base_row(), base_row()])
+    raw_zone.land_lines(spark, lines.unionByName(lines.filter("line_no < 2")), scratch)
+    assert sorted(r.line_no for r in raw_zone.read_zone(spark, scratch).collect()) == [0, 1, 2]
